@@ -44,28 +44,31 @@ def parse_override(text: ColumnOrName) -> Column:
     year, month, day = [F.when(p != "", p).try_cast("bigint") for p in parts]
     in_range = (year >= 1) & (year <= 9999) & month.between(1, 12) & day.between(1, 31)
     canonical = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(t.rlike(OVERRIDE_PATTERN) & in_range, F.try_to_date(canonical, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(OVERRIDE_PATTERN) & in_range, F.try_to_date(canonical, "yyyy-MM-dd"))
 
 
-def as_of_resolution(requested_at: ColumnOrName, odate: ColumnOrName, tz: str = REPORT_TZ) -> Column:
-    """Struct ``(as_of_date, run_ts, source)`` for a request instant and an
-    optional override.
+def with_as_of(df, requested_at: str = "requested_at", odate: str = "odate",
+               tz: str = REPORT_TZ, prefix: str = ""):
+    """Add ``as_of_date``, ``run_ts`` and ``source`` for a request instant
+    and an optional override.
 
     ``run_ts`` is the Central wall-clock time of the request; an override moves
     it to the override's date and keeps its time of day. ``source`` is
-    ``clock``, ``override`` or ``invalid``.
+    ``clock``, ``override`` or ``invalid`` (an override that is not a real
+    date, leaving ``as_of_date`` and ``run_ts`` NULL). The override is parsed
+    once, in its own projection.
     """
-    run_ts = wall_clock(requested_at, tz)
-    odate = _col(odate)
-    override = parse_override(odate)
-    time_of_day = run_ts - F.to_date(run_ts).cast("timestamp_ntz")
-    source = (F.when(odate.isNull(), F.lit("clock"))
-              .when(override.isNotNull(), F.lit("override"))
-              .otherwise(F.lit("invalid")))
-    as_of = F.when(odate.isNull(), F.to_date(run_ts)).otherwise(override)
-    ts = (F.when(odate.isNull(), run_ts)
-          .when(override.isNotNull(), override.cast("timestamp_ntz") + time_of_day))
-    return F.struct(as_of.alias("as_of_date"), ts.alias("run_ts"), source.alias("source"))
+    staged = df.select("*", wall_clock(requested_at, tz).alias("_wall"),
+                       parse_override(odate).alias("_override"))
+    od, wall, override = F.col(odate), F.col("_wall"), F.col("_override")
+    time_of_day = wall - F.to_date(wall).cast("timestamp_ntz")
+    return staged.select(
+        *[F.col(c) for c in df.columns],
+        F.when(od.isNull(), F.to_date(wall)).otherwise(override).alias(prefix + "as_of_date"),
+        F.when(od.isNull(), wall).when(override.isNotNull(), override.cast("timestamp_ntz") + time_of_day)
+        .alias(prefix + "run_ts"),
+        F.when(od.isNull(), F.lit("clock")).when(override.isNotNull(), F.lit("override"))
+        .otherwise(F.lit("invalid")).alias(prefix + "source"))
 
 
 def today_in(tz: str = REPORT_TZ):

@@ -184,6 +184,13 @@ def to_date_value(d) -> _dt.date:
     return _dt.date.fromisoformat(str(d).strip())
 
 
+def _tag_dates(schedule: str, dates: Column) -> Column:
+    """Array of ``(schedule_type, as_of_date)`` structs for an array of dates."""
+    def tag(d: Column) -> Column:
+        return F.struct(F.lit(schedule).alias("schedule_type"), d.alias("as_of_date"))
+    return F.transform(dates, tag)
+
+
 def backfill(df: DataFrame, ts_col: str, first, last, schedules=SCHEDULES,
              with_window: bool = False) -> DataFrame:
     """Tag each row with every run (schedule, as-of date in ``[first, last]``)
@@ -199,10 +206,7 @@ def backfill(df: DataFrame, ts_col: str, first, last, schedules=SCHEDULES,
     ts = F.col(ts_col)
     narrowed = df.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
     # One (schedule, as-of date) pair per run holding the row, as a flat array.
-    pairs = F.flatten(F.array(*[
-        F.transform(as_of_dates_holding(s, ts),
-                    lambda d, s=s: F.struct(F.lit(s).alias("schedule_type"), d.alias("as_of_date")))
-        for s in schedules]))
+    pairs = F.flatten(F.array(*[_tag_dates(s, as_of_dates_holding(s, ts)) for s in schedules]))
     in_range = F.filter(pairs, lambda p: p["as_of_date"].between(F.lit(first), F.lit(last)))
     runs = (narrowed.select("*", F.explode(in_range).alias("_run"))
             .select("*", F.col("_run.schedule_type").alias("schedule_type"),

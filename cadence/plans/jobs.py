@@ -110,6 +110,11 @@ def tagged_rows(spark: SparkSession, tables_root: str, report_type: str, first,
                                  first, last, schedules)
 
 
+def runs_dir(root: str, fmt: str = "parquet") -> str:
+    """Folder of stored runs; each format has its own."""
+    return f"{root}/runs" if fmt == "parquet" else f"{root}/runs_{fmt}"
+
+
 def _calendar(spark: SparkSession, first, last, schedules) -> DataFrame:
     return period_calendar(spark, _date(first), _date(last), schedules)
 
@@ -124,9 +129,9 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
     """
     run_keys = [(r.schedule_type, r.as_of_date) for r in
                 runs.select("schedule_type", "as_of_date").collect()]
-    runs_dir = f"{root}/runs"
-    outputs.write_runs(rows, runs_dir, report_type, run_keys, fmt)
-    written = outputs.read_runs(spark, runs_dir, report_type, REPORT_SCHEMAS[report_type], fmt)
+    folder = runs_dir(root, fmt)
+    outputs.write_runs(rows, folder, report_type, run_keys, fmt)
+    written = outputs.read_runs(spark, folder, report_type, REPORT_SCHEMAS[report_type], fmt)
     wanted = runs.select("schedule_type", "as_of_date")
     counts = bookkeeping.run_counts(written.join(F.broadcast(wanted), ["schedule_type", "as_of_date"], "left_semi"))
     manifest = bookkeeping.run_manifest(runs, counts, report_type, brand)
@@ -136,7 +141,7 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
     manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
     outputs.write_table(manifest.select(*[f.name for f in MANIFEST_SCHEMA.fields]), f"{root}/manifest")
     if routes is not None:
-        outbox = bookkeeping.delivery_outbox(manifest, routes, brand, runs_dir)
+        outbox = bookkeeping.delivery_outbox(manifest, routes, brand, folder)
         outputs.write_table(outbox, f"{root}/outbox")
     return manifest
 
@@ -163,7 +168,7 @@ def run_report(spark: SparkSession, tables_root: str, report_type: str, schedule
     runs = _calendar(spark, as_of_date, as_of_date, (schedule,))
     store_runs(spark, tagged, report_type, runs, root, brand, run_ts, fmt,
                read_table(spark, tables_root, "report_routes"))
-    stored = outputs.read_runs(spark, f"{root}/runs", report_type, REPORT_SCHEMAS[report_type], fmt)
+    stored = outputs.read_runs(spark, runs_dir(root, fmt), report_type, REPORT_SCHEMAS[report_type], fmt)
     return (stored.where((F.col("schedule_type") == schedule) & (F.col("as_of_date") == F.lit(as_of_date)))
             .select(*rp.REPORT_COLUMNS[report_type]))
 
@@ -188,10 +193,40 @@ def cust_loss_monthly_report(spark: SparkSession, tables_root: str, as_of=None,
 
 def named_report(spark: SparkSession, tables_root: str, report_type: str = rp.PAYMENT,
                  schedule: str = DAILY, as_of=None) -> DataFrame:
-    """The ``payment`` or ``cust_loss`` report by name for any schedule,
-    evaluated without storing it. Other names raise ``ValueError``."""
+    """The ``payment`` or ``cust_loss`` report by name for any schedule, from
+    its SQL template, without storing it. Other names raise ``ValueError``."""
+    from cadence.plans.sql_reports import named_report_sql
+
     as_of_date, _ = run_clock(as_of)
-    return report_rows(spark, tables_root, report_type, schedule, as_of_date)
+    return named_report_sql(spark, tables_root, report_type, schedule, as_of_date)
+
+
+def table_extract(spark: SparkSession, tables_root: str, name: str = "coverage_types") -> DataFrame:
+    """Every row and column of a named table, unchanged."""
+    from cadence.sources.tables import register_tables, table_extract as extract
+
+    register_tables(spark, tables_root, [name])
+    return extract(spark, name)
+
+
+def sql_report_template(spark: SparkSession, tables_root: str, template: str | None = None,
+                        schedule: str = DAILY, as_of="2022-03-15") -> DataFrame:
+    """Evaluate a SQL template over the claims with a window bound into its
+    markers. By default the shipped claims-in-window template for the daily
+    window of 2022-03-15."""
+    from cadence.plans.sql_reports import sql_report, template_text
+    from cadence.sources.tables import register_tables
+
+    register_tables(spark, tables_root, ["claims"])
+    return sql_report(spark, template or template_text("claims_in_window"), schedule, as_of)
+
+
+def report_output_csv(spark: SparkSession, tables_root: str, as_of="2022-03-01", *,
+                      output_root: str | None = None, brand: str = DEFAULT_BRAND) -> DataFrame:
+    """Store the monthly customer loss report for ``as_of`` as CSV with a
+    header and read it back with the report's schema."""
+    return run_report(spark, tables_root, rp.CUST_LOSS, MONTHLY, as_of, brand=brand,
+                      output_root=output_root, fmt="csv")
 
 
 def scheduled_report_batch(spark: SparkSession, tables_root: str, as_of=None, *,
@@ -219,23 +254,23 @@ def scheduled_report_batch(spark: SparkSession, tables_root: str, as_of=None, *,
 
 
 def data_range(spark: SparkSession, tables_root: str, report_type: str, schedules) -> tuple:
-    """First and last as-of dates whose runs can hold any row of the report."""
+    """First and last as-of dates of the runs that hold any row of the report:
+    the default range of a backfill over the whole history."""
     if report_type == rp.PAYMENT:
-        ts = wall_clock(F.col("event_ts"))
-        src = read_table(spark, tables_root, "premium_payments").select(ts.alias("t"))
+        src = read_table(spark, tables_root, "premium_payments").select(wall_clock("event_ts").alias("t"))
     else:
         src = read_table(spark, tables_root, "claims").select(F.col("loss_ts").alias("t"))
-    lo, hi = src.agg(F.min("t"), F.max("t")).first()
-    if lo is None:
+    src = src.where(F.col("t").isNotNull())
+    bounds = []
+    for s in schedules:
+        dates = rp.as_of_dates_holding(s, F.col("t"))
+        bounds += [F.min(F.array_min(dates)), F.max(F.array_max(dates))]
+    row = src.agg(*bounds).first()
+    lows, highs = [v for v in row[0::2] if v is not None], [v for v in row[1::2] if v is not None]
+    if not lows:
         today = today_in()
         return today, today
-    last = hi.date() + _dt.timedelta(days=1)
-    if WEEKLY in schedules:
-        last = hi.date() + _dt.timedelta(days=7)
-    if MONTHLY in schedules:
-        nxt = (hi.date().replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
-        last = max(last, (nxt + _dt.timedelta(days=32)).replace(day=1) - _dt.timedelta(days=1))
-    return lo.date(), last
+    return min(lows), max(highs)
 
 
 def _backfill(spark, tables_root, report_type, schedules, first, last, brand, output_root, fmt, now):
@@ -248,7 +283,7 @@ def _backfill(spark, tables_root, report_type, schedules, first, last, brand, ou
     rows = tagged_rows(spark, tables_root, report_type, first, last, schedules)
     _, run_ts = run_clock(None, now)
     manifest = store_runs(spark, rows, report_type, runs, root, brand, run_ts, fmt)
-    stored = outputs.read_runs(spark, f"{root}/runs", report_type, REPORT_SCHEMAS[report_type], fmt)
+    stored = outputs.read_runs(spark, runs_dir(root, fmt), report_type, REPORT_SCHEMAS[report_type], fmt)
     in_range = (F.col("as_of_date").between(F.lit(first), F.lit(last))
                 & F.col("schedule_type").isin(list(schedules)))
     return stored.where(in_range), manifest
@@ -325,3 +360,112 @@ def backfill_restart(spark: SparkSession, tables_root: str, first, last, finishe
     # Runs finished before the stop keep their recorded rows; the rest come
     # from the manifest this attempt wrote.
     return finished_rows.unionByName(recorded.join(done, "as_of_date", "left_anti"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names), stated as range predicates rather than period keys; the tests
+# compare it with the jobs above.
+# ---------------------------------------------------------------------------
+
+_TODAY = "(SELECT CAST(timezone('America/Chicago', current_timestamp) AS DATE) AS d)"
+_SETTLED_ROWS = """settled AS (
+  SELECT payment_id, policyholder_id AS customer_id, timezone('America/Chicago', event_ts) AS paid_at, amount
+  FROM (SELECT DISTINCT * FROM premium_payments WHERE lower(trim(event_type)) = 'settled'))"""
+_LOSS_ROWS = """losses AS (
+  SELECT h.policyholder_id AS customer_id, h.full_name AS customer_name, c.claim_id,
+         c.loss_ts AS loss_at, c.loss_estimate AS loss_amount
+  FROM claims c JOIN policies p ON p.policy_id = c.policy_id
+  JOIN policyholders h ON h.policyholder_id = p.policyholder_id
+  WHERE c.loss_ts IS NOT NULL)"""
+_DAILY_START = "CAST(d - 1 AS TIMESTAMP) + INTERVAL 17 HOUR"
+_DAILY_END = "CAST(d AS TIMESTAMP) + INTERVAL 17 HOUR"
+_WEEKLY_START = "CAST((d - 1) - CAST((dayofweek(d - 1) + 1) % 7 AS INTEGER) AS TIMESTAMP)"
+_WEEKLY_END = "CAST((d - 1) - CAST((dayofweek(d - 1) + 1) % 7 AS INTEGER) + 7 AS TIMESTAMP)"
+_MONTHLY_START = "CAST(date_trunc('month', d) - INTERVAL 1 MONTH AS TIMESTAMP)"
+_MONTHLY_END = "CAST(date_trunc('month', d) AS TIMESTAMP)"
+
+PAYMENT_DAILY_REPORT_SQL = f"""
+WITH p AS {_TODAY}, {_SETTLED_ROWS}
+SELECT payment_id, customer_id, paid_at, amount FROM settled, p
+WHERE paid_at >= {_DAILY_START} AND paid_at < {_DAILY_END}
+"""
+
+CUST_LOSS_WEEKLY_REPORT_SQL = f"""
+WITH p AS {_TODAY}, {_LOSS_ROWS}
+SELECT customer_id, customer_name, claim_id, loss_at, loss_amount FROM losses, p
+WHERE loss_at >= {_WEEKLY_START} AND loss_at < {_WEEKLY_END}
+"""
+
+CUST_LOSS_MONTHLY_REPORT_SQL = f"""
+WITH p AS {_TODAY}, {_LOSS_ROWS}
+SELECT customer_id, customer_name, claim_id, loss_at, loss_amount FROM losses, p
+WHERE loss_at >= {_MONTHLY_START} AND loss_at < {_MONTHLY_END}
+"""
+
+REPORT_OUTPUT_CSV_SQL = f"""
+WITH p AS (SELECT DATE '2022-03-01' AS d), {_LOSS_ROWS}
+SELECT customer_id, customer_name, claim_id, loss_at, loss_amount FROM losses, p
+WHERE loss_at >= {_MONTHLY_START} AND loss_at < {_MONTHLY_END}
+"""
+
+SCHEDULED_REPORT_BATCH_SQL = f"""
+WITH p AS {_TODAY}, {_SETTLED_ROWS}, {_LOSS_ROWS},
+w AS (SELECT 'daily' AS schedule_type, {_DAILY_START} AS s, {_DAILY_END} AS e FROM p
+      UNION ALL SELECT 'weekly', {_WEEKLY_START}, {_WEEKLY_END} FROM p
+      UNION ALL SELECT 'monthly', {_MONTHLY_START}, {_MONTHLY_END} FROM p),
+r AS (SELECT 'payment' AS report_type UNION ALL SELECT 'cust_loss')
+SELECT r.report_type, w.schedule_type, p.d AS as_of_date, w.s AS start_time, w.e AS end_exclusive,
+       CASE r.report_type
+         WHEN 'payment' THEN (SELECT count(*) FROM settled WHERE paid_at >= w.s AND paid_at < w.e)
+         ELSE (SELECT count(*) FROM losses WHERE loss_at >= w.s AND loss_at < w.e) END AS records,
+       EXISTS (SELECT 1 FROM report_routes rt
+               WHERE rt.report_type = r.report_type AND rt.schedule_type = w.schedule_type) AS routed
+FROM r CROSS JOIN w CROSS JOIN p
+"""
+
+PAYMENT_DAILY_BACKFILL_SQL = f"""
+WITH {_SETTLED_ROWS}
+SELECT CAST(paid_at + INTERVAL 7 HOUR AS DATE) AS as_of_date, payment_id, customer_id, paid_at, amount
+FROM settled
+"""
+
+CUST_LOSS_BACKFILL_SQL = f"""
+WITH {_LOSS_ROWS},
+wk AS (SELECT *, CAST(loss_at AS DATE) - CAST((dayofweek(CAST(loss_at AS DATE)) + 1) % 7 AS INTEGER) AS sat
+       FROM losses)
+SELECT 'weekly' AS schedule_type, CAST(sat + CAST(k AS INTEGER) AS DATE) AS as_of_date,
+       customer_id, customer_name, claim_id, loss_at, loss_amount
+FROM wk CROSS JOIN range(1, 8) AS t(k)
+UNION ALL
+SELECT 'monthly', CAST(x.d AS DATE), customer_id, customer_name, claim_id, loss_at, loss_amount
+FROM losses CROSS JOIN LATERAL (
+  SELECT unnest(generate_series(date_trunc('month', loss_at) + INTERVAL 1 MONTH,
+                                date_trunc('month', loss_at) + INTERVAL 2 MONTH - INTERVAL 1 DAY,
+                                INTERVAL 1 DAY)) AS d) x
+"""
+
+RUN_MANIFEST_SQL = f"""
+WITH {_SETTLED_ROWS},
+b AS (SELECT min(CAST(timezone('America/Chicago', event_ts) + INTERVAL 7 HOUR AS DATE)) AS lo,
+             max(CAST(timezone('America/Chicago', event_ts) + INTERVAL 7 HOUR AS DATE)) AS hi
+      FROM premium_payments),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),
+c AS (SELECT CAST(paid_at + INTERVAL 7 HOUR AS DATE) AS d, count(*) AS n FROM settled GROUP BY 1)
+SELECT 'payment' AS report_type, 'daily' AS schedule_type, days.d AS as_of_date,
+       {_DAILY_START.replace('d - 1', 'days.d - 1')} AS start_time,
+       CAST(days.d AS TIMESTAMP) + INTERVAL 17 HOUR - INTERVAL 1 SECOND AS end_time,
+       CAST(days.d AS TIMESTAMP) + INTERVAL 17 HOUR AS end_exclusive,
+       'ACME_payment_daily_Report_' || strftime(days.d, '%m%d%Y') AS output_name,
+       coalesce(c.n, 0) AS records
+FROM days LEFT JOIN c ON c.d = days.d
+"""
+
+TABLE_EXTRACT_SQL = "SELECT * FROM coverage_types"
+
+SQL_REPORT_TEMPLATE_SQL = """
+SELECT claim_id, loss_ts FROM claims
+WHERE loss_ts BETWEEN TIMESTAMP '2022-03-14 17:00:00' AND TIMESTAMP '2022-03-15 16:59:59'
+"""
+
+NAMED_REPORT_SQL = PAYMENT_DAILY_REPORT_SQL

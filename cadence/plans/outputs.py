@@ -16,7 +16,10 @@ microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,32 +66,36 @@ def write_runs(rows: DataFrame, root: str, report_type: str, runs, fmt: str = "p
 
     ``rows`` has ``schedule_type, as_of_date`` and the report columns.
     ``runs`` lists every ``(schedule_type, as_of_date)`` being (re)written,
-    including runs with no rows.
+    including runs with no rows. The runs that received rows are observed
+    while the data is written, so the rows are computed once.
     """
     _check_format(fmt)
-    data = rows.select(F.lit(report_type).alias("report_type"), *rows.columns)
+    observation = Observation(f"runs_{uuid.uuid4().hex}")
+    present = F.collect_set(F.struct(F.col("schedule_type"), F.col("as_of_date").cast("string")))
+    data = rows.select(F.lit(report_type).alias("report_type"), *rows.columns) \
+        .observe(observation, present.alias("present"))
     (_writer(data, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).save(root))
-    _overwrite_empty_runs(rows, root, report_type, runs, fmt)
+    written = {(r[0], r[1]) for r in observation.get["present"]}
+    empty = sorted({(str(s), str(d)) for s, d in runs} - written)
+    value_schema = rows.drop("schedule_type", "as_of_date").schema
+    _overwrite_empty_runs(rows.sparkSession, root, report_type, empty, value_schema, fmt)
 
 
-def _overwrite_empty_runs(rows: DataFrame, root: str, report_type: str, runs, fmt: str) -> None:
-    spark = rows.sparkSession
-    requested = {(str(s), str(d)) for s, d in runs}
-    if not requested:
+def _overwrite_empty_runs(spark: SparkSession, root: str, report_type: str, empty, value_schema,
+                          fmt: str) -> None:
+    """Replace each run that got no rows with an empty file of the report's
+    schema. The runs are independent Spark jobs, submitted concurrently."""
+    if not empty:
         return
-    written = read_runs(spark, root, report_type, rows.drop("schedule_type", "as_of_date").schema, fmt)
-    wanted = spark.createDataFrame(sorted(requested), "schedule_type string, as_of_date string") \
-        .select("schedule_type", F.to_date("as_of_date").alias("as_of_date"))
-    present = written.select("schedule_type", "as_of_date").distinct()
-    # The run list is bounded by the calendar, not by the data.
-    empty = [(r.schedule_type, r.as_of_date) for r in
-             wanted.join(present, ["schedule_type", "as_of_date"], "left_anti").collect()]
-    value_schema = rows.drop("schedule_type", "as_of_date").schema
-    for schedule_type, as_of_date in empty:
-        none = spark.createDataFrame([], value_schema)
-        _writer(none.coalesce(1), fmt).mode("overwrite").save(
-            run_path(root, report_type, schedule_type, as_of_date))
+    none = spark.createDataFrame([], value_schema).coalesce(1)
+
+    def clear(run):
+        schedule_type, as_of_date = run
+        _writer(none, fmt).mode("overwrite").save(run_path(root, report_type, schedule_type, as_of_date))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(clear, empty))
 
 
 def read_runs(spark: SparkSession, root: str, report_type: str, value_schema: T.StructType,
