@@ -91,11 +91,13 @@ def prior_week_window(d: ColumnOrName) -> Column:
 
 
 def schedule_window(schedule: ColumnOrName, d: ColumnOrName) -> Column:
-    """The window of ``d`` for each row's schedule; NULL for unknown ones."""
+    """The window of ``d`` for each row's schedule; NULL for unknown
+    schedules and NULL dates."""
     schedule, d = _col(schedule), _col(d)
-    return (F.when(schedule == DAILY, daily_window(d))
-            .when(schedule == WEEKLY, weekly_window(d))
-            .when(schedule == MONTHLY, monthly_window(d)))
+    known = d.isNotNull()
+    return (F.when(known & (schedule == DAILY), daily_window(d))
+            .when(known & (schedule == WEEKLY), weekly_window(d))
+            .when(known & (schedule == MONTHLY), monthly_window(d)))
 
 
 def window_for(schedule: str, d: ColumnOrName) -> Column:

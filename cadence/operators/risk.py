@@ -22,7 +22,7 @@ from cadence.functions.text import normalized
 from cadence.operators.reports import EVENT_KEY
 
 FEATURES = ("written_premium", "term_days", "is_renewal", "settled", "failed", "reversed",
-            "failure_share", "max_settle_gap_days", "claims", "open_claims", "loss_estimate_total")
+            "failure_share", "mean_settle_gap_days", "claims", "open_claims", "loss_estimate_total")
 
 
 def payment_features(payments: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def payment_features(payments: DataFrame) -> DataFrame:
     return per_policy.select(
         "policy_id", "settled", "failed", "reversed",
         F.when(attempts > 0, F.col("failed") / attempts).otherwise(F.lit(0.0)).alias("failure_share"),
-        # Span of settled payments relative to their count: long spans with few
-        # payments mean missed instalments.
+        # Mean days between settled payments: long spans with few payments
+        # mean missed instalments.
         F.when(F.col("settled") > 1, (F.col("_last_day") - F.col("_first_day")) / (F.col("settled") - 1))
-        .otherwise(F.lit(0.0)).alias("max_settle_gap_days"))
+        .otherwise(F.lit(0.0)).alias("mean_settle_gap_days"))
 
 
 def claim_features(claims: DataFrame) -> DataFrame:
@@ -93,12 +93,18 @@ def held_out_auc(features: DataFrame, test_fraction: float = 0.3, seed: int = 7)
 
 
 def cancellation_risk(policies: DataFrame, payments: DataFrame, claims: DataFrame) -> DataFrame:
-    """Cancellation probability of every in-force term, highest first within
-    the output's partitions."""
-    features = term_features(policies, payments, claims)
+    """Cancellation probability of every in-force term, with the features
+    that drive it most."""
+    from cadence.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(policies.sparkSession)
+    # Training passes over the features many times; materialize them once in
+    # the shared checkpoint folder so each pass reads them instead of
+    # recomputing the aggregations.
+    features = term_features(policies, payments, claims).checkpoint()
     model = fit_risk_model(features)
     in_force = features.where(F.col("status") == "in_force")
     scored = model.transform(in_force)
     return scored.select("policy_id", "policyholder_id", "policy_number",
                          vector_to_array("probability")[1].alias("cancel_probability"),
-                         "failure_share", "max_settle_gap_days", "claims")
+                         "failure_share", "mean_settle_gap_days", "claims")

@@ -143,7 +143,8 @@ def cancellation_risk_model(spark: SparkSession, tables_root: str) -> DataFrame:
 
 _SETTLED = """settled AS (SELECT DISTINCT * FROM premium_payments
                           WHERE lower(trim(event_type)) = 'settled')"""
-_TODAY = "(SELECT CAST(timezone('America/Chicago', current_timestamp) AS DATE) AS d)"
+# The as-of date of a run started now; tests pin it to a fixed date.
+TODAY_SQL = "(SELECT CAST(timezone('America/Chicago', current_timestamp) AS DATE) AS d)"
 
 PAYMENT_PERIOD_KEYS_SQL = """
 SELECT DISTINCT payment_id, event_seq,
@@ -255,7 +256,7 @@ FROM c GROUP BY month, state
 """
 
 CLAIM_PAID_TO_DATE_SQL = f"""
-WITH p AS {_TODAY},
+WITH p AS {TODAY_SQL},
 w AS (SELECT CAST(date_trunc('month', d) - INTERVAL 1 MONTH AS TIMESTAMP) AS s,
              CAST(date_trunc('month', d) AS TIMESTAMP) AS e FROM p),
 t AS (SELECT claim_id, sum(amount) AS paid, count(*) AS n FROM claim_transactions, w
@@ -277,7 +278,7 @@ GROUP BY 1, 2
 """
 
 POLICY_CANCELLATIONS_REPORT_SQL = f"""
-WITH p AS {_TODAY}
+WITH p AS {TODAY_SQL}
 SELECT po.policyholder_id AS customer_id, h.full_name AS customer_name, po.policy_id, po.policy_number,
        po.cancel_ts AS cancelled_at, po.cancel_reason, po.written_premium
 FROM policies po CROSS JOIN p LEFT JOIN policyholders h ON h.policyholder_id = po.policyholder_id
@@ -318,14 +319,14 @@ WHERE policy_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM policies p WHERE p.pol
 """
 
 CLAIMS_PERIOD_FILTER_SQL = f"""
-WITH p AS {_TODAY}
+WITH p AS {TODAY_SQL}
 SELECT c.* FROM claims c CROSS JOIN p
 WHERE c.loss_ts >= CAST(p.d - 1 AS TIMESTAMP) + INTERVAL 17 HOUR
   AND c.loss_ts < CAST(p.d AS TIMESTAMP) + INTERVAL 17 HOUR
 """
 
 CLAIMS_PERIOD_FILTER_CLOSED_SQL = f"""
-WITH p AS {_TODAY}
+WITH p AS {TODAY_SQL}
 SELECT c.claim_id, c.loss_ts FROM claims c CROSS JOIN p
 WHERE c.loss_ts BETWEEN CAST(p.d - 1 AS TIMESTAMP) + INTERVAL 17 HOUR
                     AND CAST(p.d AS TIMESTAMP) + INTERVAL 17 HOUR - INTERVAL 1 SECOND

@@ -368,7 +368,8 @@ def backfill_restart(spark: SparkSession, tables_root: str, first, last, finishe
 # compare it with the jobs above.
 # ---------------------------------------------------------------------------
 
-_TODAY = "(SELECT CAST(timezone('America/Chicago', current_timestamp) AS DATE) AS d)"
+# The as-of date of a run started now; tests pin it to a fixed date.
+TODAY_SQL = "(SELECT CAST(timezone('America/Chicago', current_timestamp) AS DATE) AS d)"
 _SETTLED_ROWS = """settled AS (
   SELECT payment_id, policyholder_id AS customer_id, timezone('America/Chicago', event_ts) AS paid_at, amount
   FROM (SELECT DISTINCT * FROM premium_payments WHERE lower(trim(event_type)) = 'settled'))"""
@@ -386,19 +387,19 @@ _MONTHLY_START = "CAST(date_trunc('month', d) - INTERVAL 1 MONTH AS TIMESTAMP)"
 _MONTHLY_END = "CAST(date_trunc('month', d) AS TIMESTAMP)"
 
 PAYMENT_DAILY_REPORT_SQL = f"""
-WITH p AS {_TODAY}, {_SETTLED_ROWS}
+WITH p AS {TODAY_SQL}, {_SETTLED_ROWS}
 SELECT payment_id, customer_id, paid_at, amount FROM settled, p
 WHERE paid_at >= {_DAILY_START} AND paid_at < {_DAILY_END}
 """
 
 CUST_LOSS_WEEKLY_REPORT_SQL = f"""
-WITH p AS {_TODAY}, {_LOSS_ROWS}
+WITH p AS {TODAY_SQL}, {_LOSS_ROWS}
 SELECT customer_id, customer_name, claim_id, loss_at, loss_amount FROM losses, p
 WHERE loss_at >= {_WEEKLY_START} AND loss_at < {_WEEKLY_END}
 """
 
 CUST_LOSS_MONTHLY_REPORT_SQL = f"""
-WITH p AS {_TODAY}, {_LOSS_ROWS}
+WITH p AS {TODAY_SQL}, {_LOSS_ROWS}
 SELECT customer_id, customer_name, claim_id, loss_at, loss_amount FROM losses, p
 WHERE loss_at >= {_MONTHLY_START} AND loss_at < {_MONTHLY_END}
 """
@@ -410,7 +411,7 @@ WHERE loss_at >= {_MONTHLY_START} AND loss_at < {_MONTHLY_END}
 """
 
 SCHEDULED_REPORT_BATCH_SQL = f"""
-WITH p AS {_TODAY}, {_SETTLED_ROWS}, {_LOSS_ROWS},
+WITH p AS {TODAY_SQL}, {_SETTLED_ROWS}, {_LOSS_ROWS},
 w AS (SELECT 'daily' AS schedule_type, {_DAILY_START} AS s, {_DAILY_END} AS e FROM p
       UNION ALL SELECT 'weekly', {_WEEKLY_START}, {_WEEKLY_END} FROM p
       UNION ALL SELECT 'monthly', {_MONTHLY_START}, {_MONTHLY_END} FROM p),
