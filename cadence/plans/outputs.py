@@ -11,7 +11,8 @@ rerun still replaces the old rows.
 CSV is written so it reads back losslessly: NULL is ``\\N`` (distinct from the
 empty string, which is quoted), quotes are escaped by doubling, leading and
 trailing spaces are kept, records may span lines, and timestamps keep their
-microseconds.
+microseconds. The one text value that cannot survive is the two characters
+``\\N`` themselves, which read back as NULL.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ PARTITION_COLUMNS = ("report_type", "schedule_type", "as_of_date")
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
