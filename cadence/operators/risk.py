@@ -22,22 +22,36 @@ from cadence.functions.text import normalized
 from cadence.operators.reports import EVENT_KEY
 
 FEATURES = ("written_premium", "term_days", "is_renewal", "settled", "failed", "reversed",
-            "failure_share", "mean_settle_gap_days", "claims", "open_claims", "loss_estimate_total")
+            "failure_share", "mean_settle_gap_days", "settled_in_term", "failed_in_term",
+            "last_settled_days", "days_left_after_last", "claims", "open_claims", "loss_estimate_total")
 
 
-def payment_features(payments: DataFrame) -> DataFrame:
+def payment_features(payments: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per-term payment behaviour, partly measured against the term's own
+    dates: how much was paid inside the term, and how long after its start
+    the last payment came. ``terms`` has one row per policy id with its
+    effective and expiration dates."""
     events = payments.select(*EVENT_KEY, "policy_id", "event_type", "event_ts") \
         .dropDuplicates(list(EVENT_KEY))
+    dated = events.join(terms.select("policy_id", "effective_date", "expiration_date"), "policy_id", "left")
     kind = normalized("event_type")
+    day = F.to_date("event_ts")
+    in_term = (day >= F.col("effective_date")) & (
+        F.col("expiration_date").isNull() | (day < F.col("expiration_date")))
     settled_day = F.when(kind == "settled", F.floor(F.unix_seconds("event_ts") / 86400))
-    per_policy = events.groupBy("policy_id").agg(
+    per_policy = dated.groupBy("policy_id").agg(
         F.count(F.when(kind == "settled", True)).alias("settled"),
         F.count(F.when(kind == "failed", True)).alias("failed"),
         F.count(F.when(kind.isin("refunded", "chargeback"), True)).alias("reversed"),
+        F.count(F.when((kind == "settled") & in_term, True)).alias("settled_in_term"),
+        F.count(F.when((kind == "failed") & in_term, True)).alias("failed_in_term"),
+        F.max(F.when(kind == "settled", F.datediff(day, F.col("effective_date")))).alias("last_settled_days"),
+        F.min(F.when(kind == "settled", F.datediff(F.col("expiration_date"), day))).alias("days_left_after_last"),
         F.min(settled_day).alias("_first_day"), F.max(settled_day).alias("_last_day"))
     attempts = F.col("settled") + F.col("failed")
     return per_policy.select(
-        "policy_id", "settled", "failed", "reversed",
+        "policy_id", "settled", "failed", "reversed", "settled_in_term", "failed_in_term",
+        "last_settled_days", "days_left_after_last",
         F.when(attempts > 0, F.col("failed") / attempts).otherwise(F.lit(0.0)).alias("failure_share"),
         # Mean days between settled payments: long spans with few payments
         # mean missed instalments.
@@ -63,7 +77,8 @@ def term_features(policies: DataFrame, payments: DataFrame, claims: DataFrame) -
         F.datediff("expiration_date", "effective_date").cast("double").alias("term_days"),
         F.col("prior_policy_id").isNotNull().cast("double").alias("is_renewal"),
         F.when(status == "cancelled", F.lit(1.0)).when(status == "expired", F.lit(0.0)).alias("label"))
-    joined = (terms.join(payment_features(payments), "policy_id", "left")
+    dates = policies.select("policy_id", "effective_date", "expiration_date").dropDuplicates(["policy_id"])
+    joined = (terms.join(payment_features(payments, dates), "policy_id", "left")
               .join(claim_features(claims), "policy_id", "left"))
     return joined.select("policy_id", "policyholder_id", "policy_number", "status", "label",
                          *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
