@@ -124,16 +124,16 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
                routes: DataFrame | None = None) -> DataFrame:
     """Write the rows of ``runs`` and their manifest (and outbox) rows.
 
-    Returns the manifest rows of these runs. Record counts are taken from what
+    Returns the manifest rows of these runs, with the record counts of what
     was written.
     """
     run_keys = [(r.schedule_type, r.as_of_date) for r in
                 runs.select("schedule_type", "as_of_date").collect()]
     folder = runs_dir(root, fmt)
-    outputs.write_runs(rows, folder, report_type, run_keys, fmt)
-    written = outputs.read_runs(spark, folder, report_type, REPORT_SCHEMAS[report_type], fmt)
-    wanted = runs.select("schedule_type", "as_of_date")
-    counts = bookkeeping.run_counts(written.join(F.broadcast(wanted), ["schedule_type", "as_of_date"], "left_semi"))
+    written = outputs.write_runs(rows, folder, report_type, run_keys, fmt)
+    counts = spark.createDataFrame(
+        [(s, _date(d), n) for (s, d), n in written.items()],
+        "schedule_type string, as_of_date date, records bigint")
     manifest = bookkeeping.run_manifest(runs, counts, report_type, brand)
     stamp = F.lit(run_ts).cast("timestamp_ntz") if run_ts is not None else F.lit(None).cast("timestamp_ntz")
     manifest = manifest.withColumn("run_ts", stamp)

@@ -17,10 +17,10 @@ microseconds. The one text value that cannot survive is the two characters
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,25 +61,30 @@ def _writer(df: DataFrame, fmt: str):
     return writer
 
 
-def write_runs(rows: DataFrame, root: str, report_type: str, runs, fmt: str = "parquet") -> None:
+def write_runs(rows: DataFrame, root: str, report_type: str, runs, fmt: str = "parquet") -> dict:
     """Write the rows of ``runs`` for one report, replacing those runs only.
 
     ``rows`` has ``schedule_type, as_of_date`` and the report columns.
     ``runs`` lists every ``(schedule_type, as_of_date)`` being (re)written,
-    including runs with no rows. The runs that received rows are observed
-    while the data is written, so the rows are computed once.
+    including runs with no rows. The rows are computed once: they are
+    persisted, counted per run (one small row per run) and written from the
+    persisted copy. Returns ``{(schedule_type, as_of_date text): rows}`` for
+    the runs that received rows.
     """
     _check_format(fmt)
-    observation = Observation(f"runs_{uuid.uuid4().hex}")
-    present = F.collect_set(F.struct(F.col("schedule_type"), F.col("as_of_date").cast("string")))
     data = rows.select(F.lit(report_type).alias("report_type"), *rows.columns) \
-        .observe(observation, present.alias("present"))
-    (_writer(data, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).save(root))
-    written = {(r[0], r[1]) for r in observation.get["present"]}
-    empty = sorted({(str(s), str(d)) for s, d in runs} - written)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {(r[0], str(r[1])): r[2] for r in
+                  data.groupBy("schedule_type", "as_of_date").count().collect()}
+        (_writer(data, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLUMNS).save(root))
+    finally:
+        data.unpersist()
+    empty = sorted({(str(s), str(d)) for s, d in runs} - set(counts))
     value_schema = rows.drop("schedule_type", "as_of_date").schema
     _overwrite_empty_runs(rows.sparkSession, root, report_type, empty, value_schema, fmt)
+    return counts
 
 
 def _overwrite_empty_runs(spark: SparkSession, root: str, report_type: str, empty, value_schema,
