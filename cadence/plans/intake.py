@@ -34,7 +34,7 @@ def payment_events_ingest(spark: SparkSession, tables_root: str, output_root: st
     root = resolve_root(spark, output_root)
     deliveries = read_table(spark, tables_root, "premium_payments", declared=True)
     events, quarantine = intake.clean_payment_events(deliveries)
-    (events.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (events.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("event_date").parquet(f"{root}/ingest/payment_events"))
     quarantine.write.mode("overwrite").parquet(f"{root}/ingest/payment_quarantine")
     return spark.read.parquet(f"{root}/ingest/payment_events").select(*EVENT_COLUMNS)

@@ -28,6 +28,7 @@ from cadence.functions.periods import (DAILY, MONTHLY, SCHEDULES, WEEKLY, flatte
 from cadence.operators import bookkeeping
 from cadence.operators import reports as rp
 from cadence.plans import outputs
+from cadence.session import ensure_checkpoint_dir
 from cadence.session import output_root as resolve_root
 from cadence.sources.tables import read_table
 
@@ -139,13 +140,20 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
     manifest = manifest.withColumn("run_ts", stamp)
     # Materialize the few manifest rows so the tables below do not re-read the runs.
     manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
-    outputs.write_table(manifest.select(*[f.name for f in MANIFEST_SCHEMA.fields]), f"{root}/manifest")
+    outputs.upsert_runs_table(manifest, f"{root}/manifest", MANIFEST_SCHEMA)
     if routes is not None:
         outbox = bookkeeping.delivery_outbox(manifest, routes, brand, folder)
-        outputs.write_table(outbox, f"{root}/outbox")
+        outputs.upsert_runs_table(outbox, f"{root}/outbox", outbox_schema(outbox))
     return manifest
 
 
+def outbox_schema(outbox: DataFrame) -> T.StructType:
+    """Outbox schema with the run columns last, as the table stores them."""
+    fields = [f for f in outbox.schema.fields if f.name not in ("report_type", "schedule_type", "as_of_date")]
+    run = {f.name: f for f in outbox.schema.fields}
+    return T.StructType(fields + [run["as_of_date"], run["report_type"], run["schedule_type"]])
+
+
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     return outputs.read_table_at(spark, f"{resolve_root(spark, root)}/manifest", MANIFEST_SCHEMA)
 
@@ -342,9 +350,12 @@ def backfill_restart(spark: SparkSession, tables_root: str, first, last, finishe
     root = resolve_root(spark, output_root)
     calendar = _calendar(spark, first, last, (DAILY,))
     in_range = F.col("as_of_date").between(F.lit(first), F.lit(last))
+    # The finished runs may be read from the manifest this job rewrites, so
+    # they are checkpointed before anything is written.
+    ensure_checkpoint_dir(spark)
     finished_rows = (finished.where(in_range)
                      .select("as_of_date", "start_time", "end_exclusive", "records")
-                     .dropDuplicates(["as_of_date"]))
+                     .dropDuplicates(["as_of_date"])).checkpoint()
     done = finished_rows.select("as_of_date")
     missing = calendar.join(done, "as_of_date", "left_anti")
     missing_dates = [r.as_of_date for r in missing.select("as_of_date").collect()]

@@ -3,7 +3,7 @@
 Each run's rows live under
 ``<root>/report_type=<r>/schedule_type=<s>/as_of_date=<d>/``, in Parquet or in
 CSV with a header. Writing many runs is one Spark job with dynamic partition
-overwrite, so a rerun replaces exactly its own partitions and leaves every
+overwrite, rebalanced on the run columns so each run gets few files, so a rerun replaces exactly its own partitions and leaves every
 other run alone. A run with no rows writes no partition in that job; its
 partition is then overwritten on its own with an empty file, so that an empty
 rerun still replaces the old rows.
@@ -72,8 +72,11 @@ def write_runs(rows: DataFrame, root: str, report_type: str, runs, fmt: str = "p
     the runs that received rows.
     """
     _check_format(fmt)
-    data = rows.select(F.lit(report_type).alias("report_type"), *rows.columns) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Rebalancing on the run columns gathers each run's rows into few tasks
+    # (few files per run) while adaptive execution still splits a large run.
+    data = (rows.select(F.lit(report_type).alias("report_type"), *rows.columns)
+            .hint("rebalance", "schedule_type", "as_of_date")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         counts = {(r[0], str(r[1])): r[2] for r in
                   data.groupBy("schedule_type", "as_of_date").count().collect()}
@@ -127,10 +130,44 @@ def read_runs(spark: SparkSession, root: str, report_type: str, value_schema: T.
         raise
 
 
-def write_table(df: DataFrame, path: str, partition_by=PARTITION_COLUMNS) -> None:
-    """Write a bookkeeping table (manifest, outbox), replacing its runs only."""
-    (df.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
+BOOKKEEPING_PARTITIONS = ("report_type", "schedule_type")
+
+
+def upsert_runs_table(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Upsert bookkeeping rows (manifest, outbox) keyed by run.
+
+    The table is partitioned by report and schedule, so it holds one small
+    file per pair however many runs it records. Only the pairs present in
+    ``df`` are read; their rows for other as-of dates are kept, the rows of
+    the runs in ``df`` replaced. The merged rows are checkpointed to the
+    shared checkpoint folder before they overwrite the partitions they were
+    read from. The table grows with the calendar, not with the data.
+    """
+    from cadence.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    new = df.select(*[f.name for f in schema.fields])
+    pairs = [tuple(r) for r in new.select(*BOOKKEEPING_PARTITIONS).distinct().collect()]
+    try:
+        old = spark.read.schema(schema).parquet(path)
+        in_pairs = None
+        for report_type, schedule_type in pairs:
+            cond = (F.col("report_type") == report_type) & (F.col("schedule_type") == schedule_type)
+            in_pairs = cond if in_pairs is None else in_pairs | cond
+        old = old.where(in_pairs) if in_pairs is not None else old.limit(0)
+        kept = old.join(new.select(*RUN_COLUMNS), list(RUN_COLUMNS), "left_anti")
+        merged = kept.unionByName(new)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        merged = new
+    merged = merged.repartition(*BOOKKEEPING_PARTITIONS).checkpoint()
+    (merged.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*BOOKKEEPING_PARTITIONS).save(path))
+
+
+RUN_COLUMNS = ("report_type", "schedule_type", "as_of_date")
 
 
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
