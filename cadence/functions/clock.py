@@ -47,6 +47,17 @@ def parse_override(text: ColumnOrName) -> Column:
     return F.when(t.rlike(OVERRIDE_PATTERN) & in_range, F.try_to_date(canonical, "yyyy-MM-dd"))
 
 
+def as_of_date(now_utc: ColumnOrName, override: ColumnOrName | None = None, tz: str = REPORT_TZ) -> Column:
+    """The as-of date of a run: the ``tz`` calendar date of the instant
+    ``now_utc``, or the date an override names. An override that is not a
+    real date gives NULL."""
+    clock = F.to_date(wall_clock(now_utc, tz))
+    if override is None:
+        return clock
+    override = _col(override)
+    return F.when(override.isNull(), clock).otherwise(parse_override(override))
+
+
 def with_as_of(df, requested_at: str = "requested_at", odate: str = "odate",
                tz: str = REPORT_TZ, prefix: str = ""):
     """Add ``as_of_date``, ``run_ts`` and ``source`` for a request instant

@@ -158,3 +158,30 @@ def test_boundary_rows(spark):
     closed = {r.id for r in period_filter(df, "ts", "daily", D(2024, 1, 15), closed=True).collect()}
     assert half_open == {2, 3, 4}
     assert closed == {2, 3}
+
+
+def test_as_of_date_column(spark):
+    from cadence.functions import as_of_date
+    rows = [(T(2024, 1, 15, 5, 59, 59), None), (T(2024, 7, 15, 5, 0, 0), "2022-5-4"),
+            (T(2024, 7, 15, 5, 0, 0), "2022-02-30")]
+    df = spark.createDataFrame(rows, "now_utc timestamp_ntz, override string") \
+        .withColumn("now_utc", F.col("now_utc").cast("timestamp"))
+    got = [r.d for r in df.select(as_of_date("now_utc", "override").alias("d")).collect()]
+    assert got == [D(2024, 1, 14), D(2022, 5, 4), None]
+    assert df.select(as_of_date("now_utc").alias("d")).first().d == D(2024, 1, 14)
+
+
+def test_backfill_over_a_subset_of_runs(spark):
+    from cadence.operators.reports import backfill, backfill_runs
+    stamps = [T(2024, 1, 1) + dt.timedelta(hours=5 * i) for i in range(300)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(stamps)], "id int, ts timestamp_ntz")
+    runs = spark.createDataFrame([("daily", D(2024, 1, 3)), ("daily", D(2024, 1, 20)),
+                                  ("weekly", D(2024, 1, 14)), ("monthly", D(2024, 2, 5))],
+                                 "schedule_type string, as_of_date date")
+    got = {(r.schedule_type, r.as_of_date, r.id) for r in backfill_runs(df, "ts", runs).collect()}
+    full = {(r.schedule_type, r.as_of_date, r.id)
+            for r in backfill(df, "ts", D(2024, 1, 3), D(2024, 2, 5)).collect()}
+    wanted = {(s, d) for s, d in [("daily", D(2024, 1, 3)), ("daily", D(2024, 1, 20)),
+                                  ("weekly", D(2024, 1, 14)), ("monthly", D(2024, 2, 5))]}
+    assert got == {k for k in full if (k[0], k[1]) in wanted}
+    assert {(s, d) for s, d, _ in got} == wanted
