@@ -28,6 +28,15 @@ def wall_clock(instant: ColumnOrName, tz: str = REPORT_TZ) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit(tz), _col(instant).cast("timestamp_ntz"))
 
 
+def wall_literal(value) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal from a naive ``datetime``.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def instant_of(wall: ColumnOrName, tz: str = REPORT_TZ) -> Column:
     """The UTC instant (``timestamp``) of a wall-clock time in ``tz``."""
     return F.convert_timezone(F.lit(tz), F.current_timezone(), _col(wall)).cast("timestamp")

@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.clock import instant_of, wall_clock
+from cadence.functions.clock import instant_of, wall_clock, wall_literal
 from cadence.functions.periods import (DAILY, MONTHLY, SCHEDULES, WEEKLY, daily_as_of,
                                        flatten_window, schedule_window, window_for)
 from cadence.functions.text import normalized
@@ -204,7 +204,7 @@ def backfill(df: DataFrame, ts_col: str, first, last, schedules=SCHEDULES,
     schedules = tuple(schedules)
     lo, hi = _earliest_start(first, schedules), _latest_end(last, schedules)
     ts = F.col(ts_col)
-    narrowed = df.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+    narrowed = df.where((ts >= wall_literal(lo)) & (ts < wall_literal(hi)))
     # One (schedule, as-of date) pair per run holding the row, as a flat array.
     pairs = F.flatten(F.array(*[_tag_dates(s, as_of_dates_holding(s, ts)) for s in schedules]))
     in_range = F.filter(pairs, lambda p: p["as_of_date"].between(F.lit(first), F.lit(last)))
@@ -253,7 +253,7 @@ def payment_backfill(payments: DataFrame, first, last) -> DataFrame:
     first, last = to_date_value(first), to_date_value(last)
     lo = _dt.datetime.combine(first - _dt.timedelta(days=1), _dt.time(17))
     hi = _dt.datetime.combine(last, _dt.time(17))
-    lo_c, hi_c = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
+    lo_c, hi_c = wall_literal(lo), wall_literal(hi)
     in_range = payments.where(_instant_range("event_ts", lo_c, hi_c))
     rows = payment_rows(settled_payments(in_range))
     rows = rows.where((F.col("paid_at") >= lo_c) & (F.col("paid_at") < hi_c))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.functions.clock import REPORT_TZ, today_in, wall_clock
+from cadence.functions.clock import REPORT_TZ, today_in, wall_clock, wall_literal
 from cadence.functions.periods import (DAILY, MONTHLY, SCHEDULES, WEEKLY, flatten_window,
                                        period_calendar, schedule_window, window_for)
 from cadence.operators import bookkeeping
@@ -136,7 +136,7 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
         [(s, _date(d), n) for (s, d), n in written.items()],
         "schedule_type string, as_of_date date, records bigint")
     manifest = bookkeeping.run_manifest(runs, counts, report_type, brand)
-    stamp = F.lit(run_ts).cast("timestamp_ntz") if run_ts is not None else F.lit(None).cast("timestamp_ntz")
+    stamp = wall_literal(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
     manifest = manifest.withColumn("run_ts", stamp)
     # Materialize the few manifest rows so the tables below do not re-read the runs.
     manifest = spark.createDataFrame(manifest.collect(), manifest.schema)

@@ -143,3 +143,24 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, sf):
         assert "EvalPython" not in text and "ArrowEvalPython" not in text
     scan = _plan(rp.payment_backfill(payments, D(2022, 1, 1), D(2022, 1, 31)))
     assert "ReadSchema: struct<payment_id:bigint,event_seq:int,policyholder_id:bigint," in scan
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf):
+    from cadence.operators import payments as pm
+
+    payments = read_table(spark, sf, "premium_payments")
+
+    def run():
+        return (jobs.report_rows(spark, sf, "payment", "daily", D(2022, 3, 15)).collect(),
+                rp.payment_backfill(payments, D(2022, 3, 1), D(2022, 3, 31)).collect(),
+                pm.payment_period_totals(payments).collect())
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(in_utc, elsewhere):
+        assert len(a) > 0
+        assert_same_rows(b, a)
