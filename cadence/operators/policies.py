@@ -29,7 +29,8 @@ def policy_renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFram
 
     Links are followed by pointer doubling: each round replaces every term's
     pointer by its pointer's pointer and adds the hop counts, so a chain of
-    length ``n`` resolves in about ``log2(n)`` joins. A chain ends at a term
+    length ``n`` resolves in about ``log2(n)`` joins, each joining only the
+    terms not yet resolved. A chain ends at a term
     whose prior is NULL or missing from ``policies``. Terms on or leading into
     a cycle never resolve and get NULLs. Each round is checkpointed to the
     shared checkpoint folder so the lineage stays short.
@@ -50,22 +51,31 @@ def policy_renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFram
     firsts = state.where("first").select(F.col("policy_id").alias("ptr"), F.lit(True).alias("_at_first"))
     state = state.join(firsts, "ptr", "left") \
         .select("policy_id", "ptr", "hops", F.coalesce("_at_first", F.lit(False)).alias("done")).checkpoint()
-    resolved = state.where("done").count()
+    # Resolved terms keep their pointer; each round joins only the terms
+    # still walking, so the join shrinks as chains resolve and adaptive
+    # execution can broadcast the walking side once it is small.
+    done = state.where("done")
+    walking = state.where(~F.col("done"))
+    remaining = walking.count()
     for _ in range(max_rounds):
-        nxt = state.alias("s").join(
-            state.select(F.col("policy_id").alias("_p"), F.col("ptr").alias("_pptr"),
-                         F.col("hops").alias("_phops"), F.col("done").alias("_pdone")).alias("p"),
-            F.col("s.ptr") == F.col("p._p"), "left")
-        state = nxt.select(
+        if remaining == 0:
+            break
+        lookup = done.unionByName(walking).select(
+            F.col("policy_id").alias("_p"), F.col("ptr").alias("_pptr"),
+            F.col("hops").alias("_phops"), F.col("done").alias("_pdone"))
+        stepped = walking.join(lookup, walking["ptr"] == lookup["_p"], "left").select(
             "policy_id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_pptr")).alias("ptr"),
-            F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("_phops")).alias("hops"),
-            (F.col("done") | F.coalesce(F.col("_pdone"), F.lit(False))).alias("done"),
-        ).checkpoint()
-        now = state.where("done").count()
-        if now == resolved:
+            F.col("_pptr").alias("ptr"),
+            (F.col("hops") + F.col("_phops")).alias("hops"),
+            F.coalesce(F.col("_pdone"), F.lit(False)).alias("done")).checkpoint()
+        finished = stepped.where("done")
+        walking = stepped.where(~F.col("done"))
+        now = walking.count()
+        done = done.unionByName(finished)
+        if now == remaining:
             break
-        resolved = now
+        remaining = now
+    state = done.unionByName(walking)
     starts = terms.select(F.col("policy_id").alias("ptr"), F.col("effective_date").alias("_start"))
     return (state.join(starts, "ptr", "left")
             .select("policy_id",
