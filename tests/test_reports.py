@@ -164,3 +164,26 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf):
     for a, b in zip(in_utc, elsewhere):
         assert len(a) > 0
         assert_same_rows(b, a)
+
+
+@pytest.mark.parametrize("report_type,schedule,sql,as_of", [
+    ("payment", "daily", jobs.PAYMENT_DAILY_REPORT_SQL, D(2022, 3, 15)),
+    ("cust_loss", "weekly", jobs.CUST_LOSS_WEEKLY_REPORT_SQL, D(2022, 3, 16)),
+    ("cust_loss", "monthly", jobs.CUST_LOSS_MONTHLY_REPORT_SQL, D(2022, 6, 1)),
+])
+def test_reports_on_odd_tables(spark, odd, report_type, schedule, sql, as_of):
+    from conftest import duck_over
+
+    got = jobs.report_rows(spark, odd, report_type, schedule, as_of).collect()
+    assert_same_rows(got, duck_over(odd).sql(pinned(sql, as_of)).fetchall())
+
+
+def test_backfills_on_odd_tables(spark, odd):
+    from conftest import duck_over
+
+    con = duck_over(odd)
+    payments = jobs.tagged_rows(spark, odd, "payment", D(2021, 1, 1), D(2023, 3, 1), ("daily",))
+    assert_same_rows(payments.drop("schedule_type").collect(), con.sql(jobs.PAYMENT_DAILY_BACKFILL_SQL).fetchall())
+    first, last = jobs.data_range(spark, odd, "cust_loss", ("weekly", "monthly"))
+    losses = jobs.tagged_rows(spark, odd, "cust_loss", first, last, ("weekly", "monthly"))
+    assert_same_rows(losses.collect(), con.sql(jobs.CUST_LOSS_BACKFILL_SQL).fetchall())
