@@ -247,6 +247,23 @@ def backfill_runs(df: DataFrame, ts_col: str, runs: DataFrame) -> DataFrame:
     return tagged.join(side, ["schedule_type", "as_of_date"], "left_semi")
 
 
+def payment_runs(payments: DataFrame, first, last, schedules=SCHEDULES) -> DataFrame:
+    """Payment report rows of every run (schedule, as-of date in
+    ``[first, last]``), tagged with ``schedule_type`` and ``as_of_date``.
+
+    The payments are first narrowed to the instants the runs' windows can
+    cover, as a literal range on ``event_ts`` that reaches the Parquet scan,
+    so a run over a few dates reads only those dates' row groups.
+    """
+    first, last = to_date_value(first), to_date_value(last)
+    schedules = tuple(schedules)
+    lo, hi = _earliest_start(first, schedules), _latest_end(last, schedules)
+    in_range = payments.where(_instant_range("event_ts", wall_literal(lo), wall_literal(hi)))
+    rows = payment_rows(settled_payments(in_range))
+    tagged = backfill(rows, "paid_at", first, last, schedules)
+    return tagged.select("schedule_type", "as_of_date", *PAYMENT_COLUMNS)
+
+
 def payment_backfill(payments: DataFrame, first, last) -> DataFrame:
     """Daily payment report rows for every as-of date in ``[first, last]``,
     tagged with ``as_of_date``; one pass over the payments."""

@@ -102,9 +102,7 @@ def tagged_rows(spark: SparkSession, tables_root: str, report_type: str, first,
         if tuple(schedules) == (DAILY,):
             rows = rp.payment_backfill(payments, first, last)
             return rows.select(F.lit(DAILY).alias("schedule_type"), *rows.columns)
-        rows = rp.payment_rows(rp.settled_payments(payments))
-        tagged = rp.backfill(rows, "paid_at", first, last, schedules)
-        return tagged.select("schedule_type", "as_of_date", *rp.PAYMENT_COLUMNS)
+        return rp.payment_runs(payments, first, last, schedules)
     return rp.cust_loss_backfill(read_table(spark, tables_root, "claims"),
                                  read_table(spark, tables_root, "policies"),
                                  read_table(spark, tables_root, "policyholders"),

@@ -187,3 +187,11 @@ def test_backfills_on_odd_tables(spark, odd):
     first, last = jobs.data_range(spark, odd, "cust_loss", ("weekly", "monthly"))
     losses = jobs.tagged_rows(spark, odd, "cust_loss", first, last, ("weekly", "monthly"))
     assert_same_rows(losses.collect(), con.sql(jobs.CUST_LOSS_BACKFILL_SQL).fetchall())
+
+
+def test_single_date_batch_reads_only_its_time_range(spark, sf):
+    day = D(2022, 3, 15)
+    payments = _plan(jobs.tagged_rows(spark, sf, "payment", day, day, ("daily", "weekly", "monthly")))
+    assert "PushedFilters: [IsNotNull(event_ts), GreaterThanOrEqual(event_ts" in payments
+    losses = _plan(jobs.tagged_rows(spark, sf, "cust_loss", day, day, ("daily", "weekly", "monthly")))
+    assert "GreaterThanOrEqual(loss_ts" in losses
