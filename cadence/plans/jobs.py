@@ -136,8 +136,10 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
     manifest = bookkeeping.run_manifest(runs, counts, report_type, brand)
     stamp = wall_literal(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
     manifest = manifest.withColumn("run_ts", stamp)
-    # Materialize the few manifest rows so the tables below do not re-read the runs.
-    manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
+    # Materialize the manifest rows once, so the manifest and outbox tables
+    # below do not recompute them.
+    ensure_checkpoint_dir(spark)
+    manifest = manifest.checkpoint()
     outputs.upsert_runs_table(manifest, f"{root}/manifest", MANIFEST_SCHEMA)
     if routes is not None:
         outbox = bookkeeping.delivery_outbox(manifest, routes, brand, folder)
