@@ -357,11 +357,17 @@ def backfill_restart(spark: SparkSession, tables_root: str, first, last, finishe
                      .select("as_of_date", "start_time", "end_exclusive", "records")
                      .dropDuplicates(["as_of_date"])).checkpoint()
     done = finished_rows.select("as_of_date")
-    missing = calendar.join(done, "as_of_date", "left_anti")
-    missing_dates = [r.as_of_date for r in missing.select("as_of_date").collect()]
-    if missing_dates:
-        rows = tagged_rows(spark, tables_root, rp.PAYMENT, min(missing_dates), max(missing_dates), (DAILY,))
-        rows = rows.where(F.col("as_of_date").isin(missing_dates))
+    missing = calendar.join(done, "as_of_date", "left_anti").checkpoint()
+    bounds = missing.agg(F.min("as_of_date").alias("lo"), F.max("as_of_date").alias("hi"),
+                         F.count(F.lit(1)).alias("n")).first()
+    if bounds.n:
+        rows = tagged_rows(spark, tables_root, rp.PAYMENT, bounds.lo, bounds.hi, (DAILY,))
+        # The missing runs are a subset of the calendar: at most one per day
+        # of the range, a bound known before any job runs.
+        keys = missing.select("schedule_type", "as_of_date")
+        if (last - first).days + 1 <= rp.MAX_BROADCAST_RUNS:
+            keys = F.broadcast(keys)
+        rows = rows.join(keys, ["schedule_type", "as_of_date"], "left_semi")
         _, run_ts = run_clock(None, now)
         store_runs(spark, rows, rp.PAYMENT, missing, root, brand, run_ts)
     manifest = read_manifest(spark, root).where(
