@@ -140,10 +140,11 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
     # below do not recompute them.
     ensure_checkpoint_dir(spark)
     manifest = manifest.checkpoint()
-    outputs.upsert_runs_table(manifest, f"{root}/manifest", MANIFEST_SCHEMA)
+    pairs = sorted({(report_type, str(s)) for s, _ in run_keys})
+    outputs.upsert_runs_table(manifest, f"{root}/manifest", MANIFEST_SCHEMA, pairs)
     if routes is not None:
         outbox = bookkeeping.delivery_outbox(manifest, routes, brand, folder)
-        outputs.upsert_runs_table(outbox, f"{root}/outbox", outbox_schema(outbox))
+        outputs.upsert_runs_table(outbox, f"{root}/outbox", outbox_schema(outbox), pairs)
     return manifest
 
 

@@ -133,7 +133,7 @@ def read_runs(spark: SparkSession, root: str, report_type: str, value_schema: T.
 BOOKKEEPING_PARTITIONS = ("report_type", "schedule_type")
 
 
-def upsert_runs_table(df: DataFrame, path: str, schema: T.StructType) -> None:
+def upsert_runs_table(df: DataFrame, path: str, schema: T.StructType, pairs=None) -> None:
     """Upsert bookkeeping rows (manifest, outbox) keyed by run.
 
     The table is partitioned by report and schedule, so it holds one small
@@ -142,13 +142,16 @@ def upsert_runs_table(df: DataFrame, path: str, schema: T.StructType) -> None:
     the runs in ``df`` replaced. The merged rows are checkpointed to the
     shared checkpoint folder before they overwrite the partitions they were
     read from. The table grows with the calendar, not with the data.
+    ``pairs`` lists the (report, schedule) pairs of ``df`` when the caller
+    already knows them, which saves a job.
     """
     from cadence.session import ensure_checkpoint_dir
 
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     new = df.select(*[f.name for f in schema.fields])
-    pairs = [tuple(r) for r in new.select(*BOOKKEEPING_PARTITIONS).distinct().collect()]
+    if pairs is None:
+        pairs = [tuple(r) for r in new.select(*BOOKKEEPING_PARTITIONS).distinct().collect()]
     try:
         old = spark.read.schema(schema).parquet(path)
         in_pairs = None
