@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.functions.clock import REPORT_TZ, today_in, wall_clock, wall_literal
-from cadence.functions.periods import (DAILY, MONTHLY, SCHEDULES, WEEKLY, flatten_window,
-                                       period_calendar, schedule_window, window_for)
+from cadence.functions.periods import DAILY, MONTHLY, SCHEDULES, WEEKLY, period_calendar, window_for
 from cadence.operators import bookkeeping
 from cadence.operators import reports as rp
 from cadence.plans import outputs

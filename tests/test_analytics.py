@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import payments as pm
-from cadence.plans import analytics, calendar, intake, jobs
+from cadence.plans import analytics, calendar, intake
 from conftest import assert_same_rows, duck_over
 
 D = dt.date
