@@ -116,18 +116,32 @@ def cust_loss_report(claims: DataFrame, policies: DataFrame, holders: DataFrame,
     return loss_rows(in_window, policies, holders)
 
 
-def period_filter(df: DataFrame, ts_col: str, schedule: str, as_of, closed: bool = False) -> DataFrame:
+def _date_range(date_col: str, start, end_exclusive) -> Column:
+    """Predicate on a date column holding the date of the timestamp: every
+    date from the window's first to its last day. On a table partitioned by
+    that column it prunes partitions."""
+    return F.col(date_col).between(F.to_date(start), F.to_date(end_exclusive - F.expr("INTERVAL 1 MICROSECOND")))
+
+
+def period_filter(df: DataFrame, ts_col: str, schedule: str, as_of, closed: bool = False,
+                  date_col: str | None = None) -> DataFrame:
     """Rows whose ``ts_col`` lies in the schedule's window for ``as_of``.
 
     Half-open by default. ``closed=True`` keeps ``start_time <= ts <= end_time``
     with ``end_time`` the last whole second, and so drops rows in the final
-    fraction of a second. NULL timestamps are dropped either way.
+    fraction of a second. NULL timestamps are dropped either way. ``date_col``
+    names a column holding the date of ``ts_col`` (typically the partition
+    column); a range on it is added so the scan skips other dates.
     """
     window = window_for(schedule, _as_date(as_of))
     ts = F.col(ts_col)
     if closed:
-        return df.where(ts.between(window["start_time"], window["end_time"]))
-    return df.where((ts >= window["start_time"]) & (ts < window["end_exclusive"]))
+        kept = df.where(ts.between(window["start_time"], window["end_time"]))
+    else:
+        kept = df.where((ts >= window["start_time"]) & (ts < window["end_exclusive"]))
+    if date_col is not None:
+        kept = kept.where(_date_range(date_col, window["start_time"], window["end_exclusive"]))
+    return kept
 
 
 # ---------------------------------------------------------------------------
@@ -192,19 +206,21 @@ def _tag_dates(schedule: str, dates: Column) -> Column:
 
 
 def backfill(df: DataFrame, ts_col: str, first, last, schedules=SCHEDULES,
-             with_window: bool = False) -> DataFrame:
+             with_window: bool = False, date_col: str | None = None) -> DataFrame:
     """Tag each row with every run (schedule, as-of date in ``[first, last]``)
     whose window holds its wall-clock ``ts_col``.
 
     Equals the union of :func:`period_filter` over those runs, computed in one
     scan with no join. The scan is first narrowed to the overall time range of
-    the runs.
+    the runs, and to its dates when ``date_col`` names the date of ``ts_col``.
     """
     first, last = to_date_value(first), to_date_value(last)
     schedules = tuple(schedules)
     lo, hi = _earliest_start(first, schedules), _latest_end(last, schedules)
     ts = F.col(ts_col)
     narrowed = df.where((ts >= wall_literal(lo)) & (ts < wall_literal(hi)))
+    if date_col is not None:
+        narrowed = narrowed.where(_date_range(date_col, wall_literal(lo), wall_literal(hi)))
     # One (schedule, as-of date) pair per run holding the row, as a flat array.
     pairs = F.flatten(F.array(*[_tag_dates(s, as_of_dates_holding(s, ts)) for s in schedules]))
     in_range = F.filter(pairs, lambda p: p["as_of_date"].between(F.lit(first), F.lit(last)))

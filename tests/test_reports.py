@@ -195,3 +195,20 @@ def test_single_date_batch_reads_only_its_time_range(spark, sf):
     assert "PushedFilters: [IsNotNull(event_ts), GreaterThanOrEqual(event_ts" in payments
     losses = _plan(jobs.tagged_rows(spark, sf, "cust_loss", day, day, ("daily", "weekly", "monthly")))
     assert "GreaterThanOrEqual(loss_ts" in losses
+
+
+def test_date_column_prunes_partitions(spark, tmp_path):
+    # Made-up rows spread over 60 days, stored partitioned by their date.
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(hours=11 * i, microseconds=i)) for i in range(130)]
+    df = spark.createDataFrame(rows, "id bigint, ts timestamp_ntz").withColumn("day", F.to_date("ts"))
+    df.write.partitionBy("day").parquet(str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    for schedule in ("daily", "weekly", "monthly"):
+        plain = rp.period_filter(stored, "ts", schedule, D(2024, 2, 1))
+        pruned = rp.period_filter(stored, "ts", schedule, D(2024, 2, 1), date_col="day")
+        assert_same_rows(pruned.collect(), plain.collect())
+        assert "PartitionFilters: [isnotnull(day" in _plan(pruned)
+    tagged = rp.backfill(stored, "ts", D(2024, 1, 10), D(2024, 1, 20), date_col="day")
+    assert_same_rows(tagged.collect(), rp.backfill(stored, "ts", D(2024, 1, 10), D(2024, 1, 20)).collect())
+    assert "PartitionFilters: [isnotnull(day" in _plan(tagged)
