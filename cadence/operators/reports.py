@@ -81,10 +81,17 @@ def payment_rows(settled: DataFrame) -> DataFrame:
     )
 
 
-def payment_report(payments: DataFrame, window: Column) -> DataFrame:
-    """Settled payments whose Central event time lies in ``window``."""
+def payment_report(payments: DataFrame, window: Column, date_col: str | None = None) -> DataFrame:
+    """Settled payments whose Central event time lies in ``window``.
+
+    ``date_col`` names a column holding the Central date of ``event_ts``,
+    such as ``event_date`` of the ingested event table; a range on it prunes
+    that table's date partitions.
+    """
     start, end = window["start_time"], window["end_exclusive"]
     in_window = payments.where(_instant_range("event_ts", start, end))
+    if date_col is not None:
+        in_window = in_window.where(_date_range(date_col, start, end))
     rows = payment_rows(settled_payments(in_window))
     return rows.where((F.col("paid_at") >= start) & (F.col("paid_at") < end))
 
@@ -280,14 +287,17 @@ def payment_runs(payments: DataFrame, first, last, schedules=SCHEDULES) -> DataF
     return tagged.select("schedule_type", "as_of_date", *PAYMENT_COLUMNS)
 
 
-def payment_backfill(payments: DataFrame, first, last) -> DataFrame:
+def payment_backfill(payments: DataFrame, first, last, date_col: str | None = None) -> DataFrame:
     """Daily payment report rows for every as-of date in ``[first, last]``,
-    tagged with ``as_of_date``; one pass over the payments."""
+    tagged with ``as_of_date``; one pass over the payments. ``date_col`` as
+    in :func:`payment_report`."""
     first, last = to_date_value(first), to_date_value(last)
     lo = _dt.datetime.combine(first - _dt.timedelta(days=1), _dt.time(17))
     hi = _dt.datetime.combine(last, _dt.time(17))
     lo_c, hi_c = wall_literal(lo), wall_literal(hi)
     in_range = payments.where(_instant_range("event_ts", lo_c, hi_c))
+    if date_col is not None:
+        in_range = in_range.where(_date_range(date_col, lo_c, hi_c))
     rows = payment_rows(settled_payments(in_range))
     rows = rows.where((F.col("paid_at") >= lo_c) & (F.col("paid_at") < hi_c))
     return rows.select(daily_as_of("paid_at").alias("as_of_date"), *PAYMENT_COLUMNS)

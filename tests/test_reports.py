@@ -212,3 +212,18 @@ def test_date_column_prunes_partitions(spark, tmp_path):
     tagged = rp.backfill(stored, "ts", D(2024, 1, 10), D(2024, 1, 20), date_col="day")
     assert_same_rows(tagged.collect(), rp.backfill(stored, "ts", D(2024, 1, 10), D(2024, 1, 20)).collect())
     assert "PartitionFilters: [isnotnull(day" in _plan(tagged)
+
+
+def test_reports_over_ingested_events_prune_dates(spark, sf, out_root):
+    from cadence.plans import intake
+
+    events = intake.payment_events_ingest(spark, sf, out_root)
+    window = window_for("daily", F.lit(D(2022, 3, 15)))
+    plain = rp.payment_report(events, window)
+    pruned = rp.payment_report(events, window, date_col="event_date")
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(pruned)
+    assert len(plain.collect()) > 0
+    assert_same_rows(pruned.collect(), plain.collect())
+    first, last = D(2022, 1, 1), D(2022, 1, 31)
+    assert_same_rows(rp.payment_backfill(events, first, last, date_col="event_date").collect(),
+                     rp.payment_backfill(events, first, last).collect())
