@@ -196,13 +196,18 @@ def late_rows(settled: DataFrame) -> DataFrame:
 
 def duplicate_delivery_audit(payments: DataFrame) -> DataFrame:
     """Events delivered more than once: how many times, and whether all
-    copies agree in every column (NULLs equal)."""
+    copies agree in every column (NULLs equal).
+
+    All copies agree exactly when the smallest and largest whole row of the
+    group are equal, which one aggregation with map-side partial results can
+    tell; a distinct count would shuffle every column twice.
+    """
     whole_row = F.struct(*[F.col(c) for c in payments.columns])
     return (payments.groupBy(*EVENT_KEY)
             .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.count_distinct(whole_row).alias("_versions"))
+                 F.min(whole_row).alias("_lowest"), F.max(whole_row).alias("_highest"))
             .where(F.col("deliveries") > 1)
-            .select(*EVENT_KEY, "deliveries", (F.col("_versions") == 1).alias("identical")))
+            .select(*EVENT_KEY, "deliveries", F.col("_lowest").eqNullSafe(F.col("_highest")).alias("identical")))
 
 
 # ---------------------------------------------------------------------------

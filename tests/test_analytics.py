@@ -233,3 +233,17 @@ def test_renewal_chains_with_cycles(spark):
     assert got[101] == (100, 2, D(2020, 1, 1) + dt.timedelta(days=100))
     for p in (200, 300, 301, 302):
         assert got[p] == (None, None, None)
+
+
+def test_duplicate_audit_tells_identical_from_differing_copies(spark):
+    t = dt.datetime(2022, 1, 1, tzinfo=UTC)
+    # Made-up deliveries: identical copies with NULLs, copies differing only
+    # by NULL against a value, copies differing by a value, and a single one.
+    rows = [(1, 1, None, "settled", None, t), (1, 1, None, "settled", None, t),
+            (2, 1, 7, "settled", None, t), (2, 1, 7, "settled", "memo", t),
+            (3, 1, 7, "settled", "a", t), (3, 1, 7, "settled", "b", t), (3, 1, 7, "settled", "a", t),
+            (4, 1, 7, "settled", "a", t)]
+    df = spark.createDataFrame(rows, "payment_id bigint, event_seq int, policy_id bigint, "
+                                     "event_type string, memo string, event_ts timestamp")
+    got = {r.payment_id: (r.deliveries, r.identical) for r in pm.duplicate_delivery_audit(df).collect()}
+    assert got == {1: (2, True), 2: (2, False), 3: (3, False)}
