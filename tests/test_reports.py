@@ -227,3 +227,14 @@ def test_reports_over_ingested_events_prune_dates(spark, sf, out_root):
     first, last = D(2022, 1, 1), D(2022, 1, 31)
     assert_same_rows(rp.payment_backfill(events, first, last, date_col="event_date").collect(),
                      rp.payment_backfill(events, first, last).collect())
+
+
+def test_marker_forms_give_the_same_rows(spark, sf):
+    register_tables(spark, sf, ["claims"])
+    quoted = "select claim_id from claims where loss_ts >= '#start_time#' and loss_ts < '#end_exclusive#'"
+    typed = ("select claim_id from claims where loss_ts >= TIMESTAMP '#start_time#' "
+             "and loss_ts < TIMESTAMP_NTZ \"#end_exclusive#\";")
+    a = sql_report(spark, quoted, "monthly", "2022-03-01").collect()
+    b = sql_report(spark, typed, "monthly", "2022-03-01").collect()
+    assert len(a) > 0
+    assert_same_rows(a, b)
