@@ -18,6 +18,8 @@ rows and ids are packed like others. Other columns are not read.
 from __future__ import annotations
 
 import os
+import string
+import struct
 import zlib
 from functools import lru_cache
 
@@ -25,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cadence.llm.arrow import batch_of
 from cadence.session import scratch_path
@@ -34,7 +36,7 @@ from cadence.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECES_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                            ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -45,18 +47,29 @@ class WordIds(dict):
     """The ids of space-separated chunks as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its chunks in order. A full stop or comma after an
-    ASCII letter is a token of its own.
+    text's ids are those of its chunks in order. It also splits letters from signs
+    that follow them. Words of Latin letters need none of the tokenizer's normalising
+    and splitting and go straight to its model.
     """
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.model = self.tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: as_bytes.pre_tokenize_str(chr(i).lower())[0][0] for i in range(256) if chr(i).isalpha()}
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(chunk) > 1 and chunk[-1] in ".," and chunk[-2].isascii() and chunk[-2].isalpha():
-            ids = self[chunk[:-1]] + self[chunk[-1]]
+        word = chunk.rstrip(string.punctuation)
+        if "\n" in chunk:
+            ids = b"".join(map(self.__getitem__, chunk.split("\n")))
+        elif len(word) < len(chunk) and word[-1:].isalpha():
+            ids = self[word] + self[chunk[len(word):]]
         else:
-            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            if chunk.isalpha() and max(chunk) <= "\xff":
+                found = [token.id for token in self.model.tokenize(chunk.translate(self.letters))]
+            else:
+                found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) < REMEMBERED_WORDS and len(chunk) < 40:
             self[chunk] = ids
         return ids
