@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm import spectrum
 from cadence.llm.arrow import batch_of, byte_strings
+from cadence.llm.samples import draw
 from cadence.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -30,7 +31,7 @@ def identify_languages(docs: DataFrame, held_out: Column, id_col: str = "doc_id"
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        docs[text_col].cast("string").alias("text"), docs[lang_col].alias("label"))
     known = rows.where("not held_out and label is not null and text is not null")
-    languages, matrix = spectrum.fit_on_sample(known.select("id", "text", "label"))
+    languages, matrix = spectrum.fit_on(draw(known, spectrum.SAMPLE))
 
     def predict(batches):
         for batch in batches:

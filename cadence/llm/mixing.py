@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm import spectrum
 from cadence.llm.arrow import byte_strings
+from cadence.llm.samples import draw
 from cadence.session import scratch_path
 from cadence.sources.tables import read_table
 
@@ -41,7 +42,8 @@ def _memberships(rows: DataFrame, labelled: DataFrame) -> tuple[list, DataFrame]
     """The domains, and ``doc_id``, ``n_tokens`` and the ``domains``' probabilities of
     each row ``(id, text)``."""
     known = labelled.where("domain is not null").groupBy(F.col("doc_id").alias("id")).agg(F.min("domain").alias("label"))
-    domains, matrix = spectrum.fit_on_sample(rows.join(known, "id").select("id", "text", "label"))
+    # The sample is a few hundred rows for each domain.
+    domains, matrix = spectrum.fit_on(rows.join(F.broadcast(draw(known, spectrum.SAMPLE)), "id"))
 
     def predict(batches):
         for batch in batches:

@@ -14,14 +14,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from cadence.llm.arrow import byte_strings
 
 PLACES = 1 << 14
 LANDMARKS = 256
 RIDGE = 1e-2
 TEXTS_AT_ONCE = 256
-#: Training texts of each class, on average.
+#: Training texts of each class to draw.
 SAMPLE = 600
 
 
@@ -62,26 +64,17 @@ def scores(texts: list[bytes], matrix: np.ndarray) -> Iterator[np.ndarray]:
         yield from _unit(np.array([presence(t) for t in texts[at:at + TEXTS_AT_ONCE]])) @ matrix
 
 
-def fit_on_sample(rows: DataFrame) -> tuple[list, np.ndarray]:
-    """Fits the classifier on about ``SAMPLE`` rows ``(id, text, label)`` of each
-    label, drawn by a hash of the id. Only packed bits reach Spark's driver."""
-    counts = rows.groupBy("label").count().collect()
-    if not counts:
-        return [], np.zeros((PLACES, 0), np.float32)
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r.label, min(1.0, SAMPLE / r["count"]))))
-    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.try_element_at(share, F.col("label")) * (1 << 30))
+def fit_on(rows: DataFrame) -> tuple[list, np.ndarray]:
+    """Fits the classifier on the rows ``(text, label)`` of a sample. Only packed bits
+    reach Spark's driver."""
 
     def packed(batches):
-        import pyarrow as pa
-
-        from cadence.llm.arrow import byte_strings
-
         for batch in batches:
             bits = [np.packbits(presence(t)).tobytes() for t in byte_strings(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(bits, pa.binary()), batch.column(1)], ["bits", "label"])
 
     kind = rows.schema["label"].dataType.simpleString()
-    sample = drawn.select("text", "label").mapInArrow(packed, f"bits binary, label {kind}").collect()
+    sample = rows.select("text", "label").mapInArrow(packed, f"bits binary, label {kind}").collect()
     if not sample:
         return [], np.zeros((PLACES, 0), np.float32)
     sample.sort(key=lambda r: (r.label, bytes(r.bits)))

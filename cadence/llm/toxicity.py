@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.arrow import batch_of
+from cadence.llm.samples import draw
 from cadence.sources.tables import read_table
 
 SAMPLE = 2500
@@ -241,16 +242,6 @@ def _grouped(texts: list[str]):
         yield texts[at:]
 
 
-def train_on_sample(rows: DataFrame) -> Model | None:
-    """Trains on a sample of the rows ``(id, text, label)``."""
-    short = rows.where(F.char_length("text") <= SAMPLE_POINTS)
-    counts = {r.label: r["count"] for r in short.groupBy("label").count().collect()}
-    share = F.when(F.col("label") == 1, min(1.0, SAMPLE / counts.get(1, 1))).otherwise(min(1.0, SAMPLE / counts.get(0, 1)))
-    drawn = short.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
-    sample = sorted((r.text, r.label) for r in drawn.select("text", "label").collect())
-    return train([t for t, _ in sample], [y for _, y in sample])
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5) for
@@ -259,7 +250,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("label"))
-    model = train_on_sample(rows.where("not held_out").join(known, "id"))
+    # The sample is a few thousand rows.
+    sample = (rows.join(F.broadcast(draw(known, SAMPLE)), "id")
+              .where((~F.col("held_out")) & (F.char_length("text") <= SAMPLE_POINTS)).select("text", "label").collect())
+    model = train(*map(list, zip(*sorted(sample), strict=True))) if sample else None
 
     def predict(batches):
         for batch in batches:
