@@ -341,7 +341,8 @@ def backfill_restart(spark: SparkSession, tables_root: str, first, last, finishe
     """Resume a stopped daily payment backfill.
 
     ``finished`` is the manifest of the runs the stopped attempt completed
-    (at least ``as_of_date``). Only the missing runs are computed and written;
+    (at least ``as_of_date``). It may hold runs of other reports and schedules,
+    which don't count. Only the missing runs are computed and written;
     finished runs are left untouched. Returns the complete manifest of the
     range, which equals that of one uninterrupted backfill. Running it again
     changes nothing.
@@ -353,6 +354,9 @@ def backfill_restart(spark: SparkSession, tables_root: str, first, last, finishe
     # The finished runs may be read from the manifest this job rewrites, so
     # they are checkpointed before anything is written.
     ensure_checkpoint_dir(spark)
+    for column, value in (("report_type", rp.PAYMENT), ("schedule_type", DAILY)):
+        if column in finished.columns:
+            finished = finished.where(F.col(column) == value)
     finished_rows = (finished.where(in_range)
                      .select("as_of_date", "start_time", "end_exclusive", "records")
                      .dropDuplicates(["as_of_date"])).checkpoint()

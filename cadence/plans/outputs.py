@@ -11,8 +11,8 @@ rerun still replaces the old rows.
 CSV is written so it reads back losslessly: NULL is ``\\N`` (distinct from the
 empty string, which is quoted), quotes are escaped by doubling, leading and
 trailing spaces are kept, records may span lines, and timestamps keep their
-microseconds. The one text value that cannot survive is the two characters
-``\\N`` themselves, which read back as NULL.
+microseconds. Text that begins with a backslash gets another one before it, so
+that the text ``\\N`` isn't taken for NULL.
 """
 
 from __future__ import annotations
@@ -54,7 +54,15 @@ def run_path(root: str, report_type: str, schedule_type: str, as_of_date) -> str
             f"/as_of_date={as_of_date}")
 
 
+def _with_texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with its text columns changed, except those that name the run."""
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema
+                           if isinstance(f.dataType, T.StringType) and f.name not in PARTITION_COLUMNS})
+
+
 def _writer(df: DataFrame, fmt: str):
+    if fmt == "csv":
+        df = _with_texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
     writer = df.write.format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
@@ -123,7 +131,10 @@ def read_runs(spark: SparkSession, root: str, report_type: str, value_schema: T.
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     try:
-        return reader.load(path)
+        rows = reader.load(path)
+        if fmt == "csv":
+            rows = _with_texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+        return rows
     except Exception as exc:  # nothing written yet for this report
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)

@@ -1,37 +1,32 @@
 """Structured Streaming jobs over processor deliveries.
 
 Deliveries arrive as files of ``premium_payments`` rows in ``received_at``
-order. Every job keeps its progress in a checkpoint folder, so a stopped
-query restarts from its last committed batch without losing or repeating
-rows:
-
-* settled payments and late-row alerts append to file sinks, which commit
-  each batch exactly once;
-* period totals keep their running aggregates in the state store and
-  overwrite only the as-of dates a batch changed;
-* payment status upserts a state table whose merge is idempotent, so a
-  replayed batch changes nothing.
-
-Repeated deliveries are identical in every column, ``received_at``
-included, so they are removed by a deduplication whose state only has to
-span the watermark delay; late rows (by event time) are never dropped.
+order, or much later. Every job keeps its progress in a checkpoint folder, so a
+stopped query restarts from its last committed batch. No batch loses or repeats
+rows, however late they come:
+
+* settled payments and late-row alerts append what the output doesn't hold yet,
+  compared by payment and event for the as-of dates of the batch;
+* period totals keep the settled rows beside the totals, and compute anew the
+  dates of each batch;
+* payment status upserts a state table whose merge is idempotent.
+
+A batch that is run again after a stop therefore changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadence.functions.clock import wall_clock
 from cadence.functions.periods import daily_as_of
-from cadence.functions.text import normalized
 from cadence.operators import payments as pm
-from cadence.operators.reports import EVENT_KEY, PAYMENT_COLUMNS, payment_rows
+from cadence.operators.reports import EVENT_KEY, settled_payments
 from cadence.sources.tables import PREMIUM_PAYMENTS_SCHEMA
 
-# Copies of one delivery share received_at, so they fall well inside this delay.
-DEDUP_DELAY = "1 hour"
 STATUS_BUCKETS = 32
 
 
@@ -44,70 +39,86 @@ def read_deliveries(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir)
 
 
-def settled_deliveries(deliveries: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Settled events, each once however often it is delivered."""
-    return (deliveries.where(normalized("event_type") == "settled")
-            .withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(list(EVENT_KEY)))
+def settled_report_rows(deliveries: DataFrame) -> DataFrame:
+    """Daily payment report rows of settled payments, tagged with their event and
+    the as-of date whose window holds them."""
+    settled = settled_payments(deliveries)
+    paid_at = wall_clock("event_ts")
+    return settled.select(daily_as_of(paid_at).alias("as_of_date"), "event_seq", "payment_id",
+                          F.col("policyholder_id").alias("customer_id"), paid_at.alias("paid_at"), "amount")
 
 
-def settled_report_rows(deliveries: DataFrame) -> DataFrame:
-    """Daily payment report rows of newly settled payments, tagged with the
-    as-of date whose window holds them."""
-    rows = payment_rows(settled_deliveries(deliveries))
-    return rows.select(daily_as_of("paid_at").alias("as_of_date"), *PAYMENT_COLUMNS)
-
-
-def _append(df: DataFrame, table_dir: str, checkpoint_dir: str, partition_by=None,
-            trigger_once: bool = False) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table at ``table_dir``, or None before the first write."""
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def append_new(rows: DataFrame, table_dir: str) -> list:
+    """Append the ``rows`` that the table doesn't hold yet; returns the as-of dates
+    of all rows. Only these dates' partitions are read."""
+    dates = [r.as_of_date for r in rows.select("as_of_date").distinct().collect()]
+    stored = _stored(rows.sparkSession, table_dir) if dates else None
+    if stored is not None:
+        held = stored.where(F.col("as_of_date").isin(dates)).select("as_of_date", *EVENT_KEY)
+        rows = rows.join(held, ["as_of_date", *EVENT_KEY], "left_anti")
+    if dates:
+        rows.hint("rebalance", "as_of_date").write.mode("append").partitionBy("as_of_date").parquet(table_dir)
+    return dates
+
+
+def _start(deliveries: DataFrame, checkpoint_dir: str, write, trigger_once: bool) -> StreamingQuery:
+    """Run ``write(batch)`` for every batch of deliveries."""
+    writer = (deliveries.writeStream.option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, _batch_id: write(batch)))
     if trigger_once:
         writer = writer.trigger(availableNow=True)
-    return writer.start(table_dir)
+    return writer.start()
 
 
 def start_settled_payments(deliveries: DataFrame, table_dir: str, checkpoint_dir: str,
                            trigger_once: bool = False) -> StreamingQuery:
     """Append newly settled payments to the report table, partitioned by
     as-of date."""
-    return _append(settled_report_rows(deliveries), table_dir, checkpoint_dir, ["as_of_date"], trigger_once)
+    def write(batch: DataFrame) -> None:
+        append_new(settled_report_rows(batch), table_dir)
+
+    return _start(deliveries, checkpoint_dir, write, trigger_once)
 
 
 def start_late_row_alerts(deliveries: DataFrame, table_dir: str, checkpoint_dir: str,
                           trigger_once: bool = False) -> StreamingQuery:
     """Append an alert for every settled payment received after its daily
     window closed."""
-    alerts = pm.late_rows(settled_deliveries(deliveries))
-    return _append(alerts, table_dir, checkpoint_dir, ["as_of_date"], trigger_once)
+    def write(batch: DataFrame) -> None:
+        append_new(pm.late_rows(settled_payments(batch)), table_dir)
 
-
-def period_totals(deliveries: DataFrame) -> DataFrame:
-    """Running settled totals per daily period (update mode)."""
-    settled = settled_deliveries(deliveries)
-    return (settled.select(daily_as_of(wall_clock("event_ts")).alias("as_of_date"), "amount",
-                           "policyholder_id")
-            .groupBy("as_of_date")
-            .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum("amount").cast("decimal(22,2)").alias("amount_total"),
-                 F.size(F.collect_set("policyholder_id")).cast("bigint").alias("payers")))
+    return _start(deliveries, checkpoint_dir, write, trigger_once)
 
 
 def start_period_totals(deliveries: DataFrame, table_dir: str, checkpoint_dir: str,
                         trigger_once: bool = False) -> StreamingQuery:
-    """Keep a totals table per as-of date current; each batch rewrites only
-    the dates whose totals it changed."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Keep a totals table per as-of date current. The settled rows are kept in
+    ``<table_dir>_settled``; each batch rewrites the totals of its own dates."""
+    settled_dir = f"{table_dir.rstrip('/')}_settled"
+
+    def write(batch: DataFrame) -> None:
+        dates = append_new(settled_report_rows(batch), settled_dir)
+        if not dates:
+            return
+        totals = (batch.sparkSession.read.parquet(settled_dir).where(F.col("as_of_date").isin(dates))
+                  .groupBy("as_of_date")
+                  .agg(F.count(F.lit(1)).alias("payments"),
+                       F.sum("amount").cast("decimal(22,2)").alias("amount_total"),
+                       F.count_distinct("customer_id").alias("payers")))
+        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of_date").parquet(table_dir))
 
-    writer = (period_totals(deliveries).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(write))
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(deliveries, checkpoint_dir, write, trigger_once)
 
 
 def status_bucket(buckets: int = STATUS_BUCKETS):
@@ -131,7 +142,7 @@ def upsert_status(spark: SparkSession, table_dir: str, deliveries: DataFrame,
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]
     if not touched:
         return
-    old = read_status_state(spark, table_dir)
+    old = _stored(spark, table_dir)
     if old is None:
         merged = new
     else:
@@ -142,16 +153,6 @@ def upsert_status(spark: SparkSession, table_dir: str, deliveries: DataFrame,
      .partitionBy("bucket").parquet(table_dir))
 
 
-def read_status_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The stored state table, or None before the first write."""
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def read_status(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-state view of a stored state table."""
     return pm.status_view(spark.read.parquet(table_dir))
@@ -160,13 +161,7 @@ def read_status(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_payment_status(deliveries: DataFrame, table_dir: str, checkpoint_dir: str,
                          trigger_once: bool = False) -> StreamingQuery:
     """Upsert every batch of deliveries into the payment state table."""
-    spark = deliveries.sparkSession
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_status(spark, table_dir, batch)
+    def write(batch: DataFrame) -> None:
+        upsert_status(batch.sparkSession, table_dir, batch)
 
-    writer = (deliveries.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(write))
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(deliveries, checkpoint_dir, write, trigger_once)

@@ -27,7 +27,7 @@ ODD_ROWS = [
     ("daily", D(2024, 1, 15), 4, 'say "hi"', decimal.Decimal("1234567890.12"), T(2024, 1, 15, 16, 59, 59, 500000)),
     ("daily", D(2024, 1, 16), 5, "two\nlines", decimal.Decimal("0.00"), T(2024, 1, 16, 0, 0, 0, 1)),
     ("daily", D(2024, 1, 16), 6, "  outer spaces  ", decimal.Decimal("7.70"), T(2024, 1, 16, 8, 0)),
-    ("daily", D(2024, 1, 16), 7, "\\N is text", decimal.Decimal("1.00"), T(2024, 1, 16, 9, 0)),
+    ("daily", D(2024, 1, 16), 7, "\\N", decimal.Decimal("1.00"), T(2024, 1, 16, 9, 0)),
 ]
 
 
@@ -51,8 +51,8 @@ def test_parquet_reruns_replace_only_their_run(spark, out_root):
 
 def test_csv_round_trip_is_lossless(spark, out_root):
     runs = [("daily", D(2024, 1, 15)), ("daily", D(2024, 1, 16))]
-    back = _write_and_read(spark, out_root, ODD_ROWS[:6], runs, "csv")
-    assert_same_rows(back, ODD_ROWS[:6])
+    back = _write_and_read(spark, out_root, ODD_ROWS, runs, "csv")
+    assert_same_rows(back, ODD_ROWS)
     by_id = {r.id: r for r in back}
     assert by_id[1].note is None and by_id[2].note == ""
     assert by_id[5].note == "two\nlines" and by_id[6].note == "  outer spaces  "
@@ -91,6 +91,9 @@ def test_restart_finishes_like_one_run(spark, sf, out_root):
     for day in range(1, 31, 2):
         jobs.payment_daily_backfill(spark, sf, D(2022, 4, day), D(2022, 4, day), output_root=partial_root)
     finished = jobs.read_manifest(spark, partial_root)
+    # Runs of another report on a day whose payment run is missing.
+    other = finished.limit(1).withColumns({"report_type": F.lit("cust_loss"), "as_of_date": F.lit(D(2022, 4, 2))})
+    finished = finished.unionByName(other)
     resumed = jobs.backfill_restart(spark, sf, first, last, finished, output_root=partial_root).collect()
     key = [(r.as_of_date, r.start_time, r.end_exclusive, r.records) for r in whole]
     assert_same_rows(resumed, key)

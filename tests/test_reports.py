@@ -82,6 +82,14 @@ def test_marker_binding():
     text, names = bind_markers("select 1 where x >= TIMESTAMP '#start_time#' and y < #end_exclusive#")
     assert names == {"start_time", "end_exclusive"} and "TIMESTAMP '" not in text
     assert bind_markers("select 1") == ("select 1", set())
+    text, names = bind_markers("select 'it''s from #start_time# on', 'x' -- it's #end_time#")
+    assert text == "select ('it''s from ' || :start_time || ' on'), 'x' -- it's #end_time#"
+    assert names == {"start_time"}
+
+
+def test_marker_within_longer_text(spark):
+    row = sql_report(spark, "select 'from #start_time# on' as label", "daily", "2022-03-15").first()
+    assert row.label == "from 2022-03-14 17:00:00 on"
 
 
 def test_sql_report_template(spark, sf, duck):

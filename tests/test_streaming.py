@@ -35,7 +35,9 @@ def _batches():
          _event(3, 1, "settled", t + dt.timedelta(hours=1), t + dt.timedelta(days=2), amount="5.50", holder=None)]
     c = [_event(2, 2, "settled", t + dt.timedelta(hours=2), t + dt.timedelta(days=2, hours=1), holder=71),
          _event(1, 2, " Settled", t + dt.timedelta(minutes=2), t + dt.timedelta(minutes=3))]
-    return [a, b, c]
+    # Payment 4 was delivered before any of these, but its file comes last.
+    d = [_event(4, 1, "settled", t - dt.timedelta(days=9), t - dt.timedelta(days=7)), *c]
+    return [a, b, c, d]
 
 
 def _run(spark, tmp, start):
@@ -54,7 +56,7 @@ def test_settled_stream_equals_backfill(spark, tmp_path):
     out, everything = _run(spark, str(tmp_path), sp.start_settled_payments)
     got = spark.read.parquet(out).select("as_of_date", *rp.PAYMENT_COLUMNS).collect()
     expected = rp.payment_backfill(everything, dt.date(2022, 3, 1), dt.date(2022, 3, 31)).collect()
-    assert len(got) == 3
+    assert len(got) == 4
     assert_same_rows(got, expected)
 
 
@@ -73,13 +75,14 @@ def test_period_totals_stream_revises_late_periods(spark, tmp_path):
     by_date = {r.as_of_date: (r.payments, r.amount_total, r.payers) for r in got}
     # Payment 2 settles at 17:00 in Chicago, which opens the next day's window.
     assert by_date == {dt.date(2022, 3, 14): (2, decimal.Decimal("15.50"), 1),
-                       dt.date(2022, 3, 15): (1, decimal.Decimal("10.00"), 1)}
+                       dt.date(2022, 3, 15): (1, decimal.Decimal("10.00"), 1),
+                       dt.date(2022, 3, 5): (1, decimal.Decimal("10.00"), 1)}
 
 
 def test_late_row_alerts(spark, tmp_path):
     out, everything = _run(spark, str(tmp_path), sp.start_late_row_alerts)
     got = {(r.payment_id, r.event_seq): r for r in spark.read.parquet(out).collect()}
-    assert set(got) == {(2, 2), (3, 1)}
+    assert set(got) == {(2, 2), (3, 1), (4, 1)}
     # Event at 16:00 Chicago on 2022-03-14; its window closes at 17:00 and
     # the row arrives at 15:00 two days later.
     assert got[(3, 1)].as_of_date == dt.date(2022, 3, 14)
