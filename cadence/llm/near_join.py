@@ -13,7 +13,8 @@ every region. The join therefore narrows in three steps:
 1. Equal sets are joined first and go on as one.
 2. Hashing deals a set's shingles to classes, more than two linked sets can differ
    in. So they agree in a whole class. Sets that agree in a class, directly or
-   through others, form a block.
+   through others, form a block. Shingles of passages that many documents share are
+   left out where enough others remain, so that such a passage doesn't join blocks.
 3. Within a block, pivots create Voronoi regions. A document also goes to the
    regions of other pivots that are at most twice the largest linking distance
    farther than its own, by the triangle inequality. Regions are joined
@@ -43,6 +44,11 @@ CELL_SHINGLES = 1 << 20
 REGION_SETS = 256
 PIVOTS = 8
 TOKENS_AT_ONCE = 8192
+#: Shingles that a task counts together.
+COUNTED_AT_ONCE = 4 << 20
+#: No more shingles than this count as common.
+MOST_COMMON = 1_000_000
+NONE = np.empty(0, np.uint64)
 
 #: Sizes at which the bands begin, each half as long again as the one before.
 BANDS = [1]
@@ -73,19 +79,28 @@ def shingle_set(text: bytes, k: int) -> np.ndarray:
     return np.unique(shingles)
 
 
-def class_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each class of a set's shingles.
+def without(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The shingles that aren't among the ``common`` ones. Both are sorted."""
+    if not len(common):
+        return shingles
+    return shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
+
+
+def class_hashes(shingles: np.ndarray, percent: int, common: np.ndarray = NONE) -> np.ndarray:
+    """A hash of each class of a set's shingles, the ``common`` ones left out.
 
     Linked sets of n and m shingles differ in at most ``(n + m) (100 - percent) /
-    (100 + percent)``. There are more classes than that, so two linked sets agree in
-    one that isn't empty. The number of classes depends on the size band of the
-    larger set; a set near the end of its band also takes part in the next. Should
-    a set fill too few classes, its first shingles count as classes too: linked sets
-    share one of those.
+    (100 + percent)``, and so do what is left of them. There are more classes than
+    that, so if either fills more of them, both agree in one that isn't empty. A set
+    that fills fewer also has the classes of all its shingles, common ones included.
+    Should those be too few as well, its first shingles count as classes too: linked
+    sets share one of those. The number of classes depends on the size band of the
+    larger set; a set near the end of its band also takes part in the next.
     """
     n = len(shingles)
     largest = n * 100 // percent
     home = int(np.searchsorted(BANDS, n, side="right"))
+    rare = without(shingles, common)
     found = []
     for band in range(home, int(np.searchsorted(BANDS, largest, side="right")) + 1):
         partner = min(largest, BANDS[band] - 1)
@@ -94,20 +109,58 @@ def class_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue
         most = 2 * (BANDS[band] - 1) * (100 - percent) // (100 + percent)
         classes = np.uint64(most + most // 8 + 1)
-        own = (shingles >> np.uint64(32)) * classes >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(own, prepend=~own[:1]))
-        sums = np.add.reduceat(_mixed(shingles), starts)
-        found.append(_mixed(sums + _mixed(own[starts] + np.uint64(band << 40))))
-        if len(starts) <= differ:
+        for kind, part in enumerate((rare, shingles)):
+            own = (part >> np.uint64(32)) * classes >> np.uint64(32)
+            starts = np.flatnonzero(np.diff(own, prepend=~own[:1]))
+            if len(starts):
+                sums = np.add.reduceat(_mixed(part), starts)
+                found.append(_mixed(sums + _mixed(own[starts] + np.uint64((2 * band + kind) << 40))))
+            if len(starts) > differ:
+                break
+        else:
             found.append(shingles[:differ + 1])
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-def _features(k: int, percent: int):
+def common_shingles(documents: DataFrame, k: int) -> np.ndarray:
+    """Shingles that make up more than a millionth of all, so there are fewer than a
+    million. Tasks leave out what is rare among the texts that they count together, so
+    one near the limit may be missing; the join is exact for any choice."""
+
+    def counts(batches):
+        held, n = [], 0
+
+        def counted():
+            values, times = np.unique(np.concatenate([NONE, *held]), return_counts=True)
+            often = times > 2
+            # The row of zero has the number of all shingles.
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.append(values[often].view(np.int64), 0)), pa.array(np.append(times[often], n)),
+                 pa.array(np.arange(often.sum() + 1) == often.sum())], ["shingle", "times", "total"])
+
+        for batch in batches:
+            for text in byte_strings(batch.column(0)):
+                held.append(shingle_set(text, k))
+                n += len(held[-1])
+                if n > COUNTED_AT_ONCE:
+                    yield counted()
+                    held, n = [], 0
+        yield counted()
+
+    path = scratch_path(documents.sparkSession, "common-shingles")
+    (documents.select("text").mapInArrow(counts, "shingle bigint, times bigint, total boolean")
+     .groupBy("total", "shingle").agg(F.sum("times").alias("times")).write.parquet(path))
+    found = documents.sparkSession.read.schema("total boolean, shingle bigint, times bigint").parquet(path)
+    total = found.where("total").agg(F.sum("times")).first()[0] or 0
+    common = found.where(~F.col("total") & (F.col("times") > total / MOST_COMMON)).select("shingle").toArrow()
+    return np.sort(common.column(0).to_numpy().view(np.uint64))
+
+
+def _features(k: int, percent: int, common: np.ndarray):
     def features(batches):
         for batch in batches:
             sets = [shingle_set(text, k) for text in byte_strings(batch.column(1))]
-            classes = [class_hashes(s, percent) if len(s) else np.empty(0, np.int64) for s in sets]
+            classes = [class_hashes(s, percent, common) if len(s) else np.empty(0, np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, classes)], dtype=np.int32)
             yield batch_of(FEATURES_SCHEMA, [
                 batch.column(0), [len(s) for s in sets], [xxh3_128_digest(s.tobytes()) for s in sets],
@@ -221,7 +274,7 @@ def near_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
     spark = docs.sparkSession
     documents = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     path = scratch_path(spark, "shingle-sets")
-    documents.mapInArrow(_features(k, percent), FEATURES_DDL).write.parquet(path)
+    documents.mapInArrow(_features(k, percent, common_shingles(documents, k)), FEATURES_DDL).write.parquet(path)
     features = spark.read.schema(FEATURES_DDL).parquet(path)
 
     filled = features.where("n_shingles > 0 and doc_id is not null")
