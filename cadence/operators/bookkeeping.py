@@ -84,3 +84,17 @@ def delivery_outbox(manifest: DataFrame, routes: DataFrame, brand: str,
         fill_template("body_template", values).alias("body"),
         *extra,
     )
+
+
+def outbox_delivery_status(run_outputs: DataFrame, routes: DataFrame, log: DataFrame) -> DataFrame:
+    """Stored runs with a route whose message was never sent or whose last sending
+    failed. ``log`` has a row for each try; the latest decides."""
+    run = ["report_type", "schedule_type", "as_of_date"]
+    messages = run_outputs.select(*run).distinct().join(routes.select(*run[:2]), run[:2], "left_semi")
+    tries = log.groupBy(*run).agg(F.count(F.lit(1)).alias("tries"),
+                                  F.max(F.struct("logged_at", "log_id", "status", "error")).alias("last"))
+    return (messages.join(tries, run, "left")
+            .where(F.coalesce(F.lower(F.trim("last.status")) != "sent", F.lit(True)))
+            .select(*run, F.when(F.col("tries").isNull(), "never_sent").otherwise("failed").alias("state"),
+                    F.coalesce("tries", F.lit(0)).alias("tries"), F.col("last.logged_at").alias("last_try"),
+                    F.col("last.error").alias("error")))

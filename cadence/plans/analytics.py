@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.functions.clock import today_in
 from cadence.functions.periods import DAILY
+from cadence.operators import bookkeeping
 from cadence.operators import claims as cl
 from cadence.operators import payments as pm
 from cadence.operators import policies as po
+from cadence.operators import portfolio
 from cadence.operators import quality
 from cadence.operators import reports as rp
 from cadence.sources.tables import read_table
@@ -126,6 +128,30 @@ def claims_period_filter_closed(spark: SparkSession, tables_root: str, schedule:
         .select("claim_id", "loss_ts")
 
 
+def loss_ratio_monthly(spark: SparkSession, tables_root: str) -> DataFrame:
+    return portfolio.loss_ratio_monthly(read_table(spark, tables_root, "policies"), read_table(spark, tables_root, "claims"))
+
+
+def loss_development_monthly(spark: SparkSession, tables_root: str) -> DataFrame:
+    return portfolio.loss_development_monthly(read_table(spark, tables_root, "claims"),
+                                              read_table(spark, tables_root, "claim_transactions"))
+
+
+def policy_retention_monthly(spark: SparkSession, tables_root: str) -> DataFrame:
+    return portfolio.policy_retention_monthly(read_table(spark, tables_root, "policies"))
+
+
+def customer_account_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    return portfolio.customer_account_summary(
+        *(read_table(spark, tables_root, name) for name in ("policyholders", "policies")), _payments(spark, tables_root),
+        *(read_table(spark, tables_root, name) for name in ("claims", "claim_transactions")))
+
+
+def outbox_delivery_status(spark: SparkSession, tables_root: str) -> DataFrame:
+    return bookkeeping.outbox_delivery_status(
+        *(read_table(spark, tables_root, name) for name in ("run_outputs", "report_routes", "delivery_log")))
+
+
 def cancellation_risk_model(spark: SparkSession, tables_root: str) -> DataFrame:
     """Cancellation probability of every in-force policy term, learned from
     the payment and claim history of cancelled and expired terms."""
@@ -341,3 +367,78 @@ SELECT payment_id, event_seq, as_of_date,
        CAST(floor((epoch_us(rc) - epoch_us(as_of_date + INTERVAL 17 HOUR)) / 1000000) AS BIGINT) AS delay_seconds
 FROM x WHERE rc >= as_of_date + INTERVAL 17 HOUR
 """
+
+_TERMS = """SELECT policy_id, upper(trim(base_state)) AS state, written_premium, effective_date AS s, expiration_date AS x,
+       least(expiration_date, CAST(cancel_ts AS DATE)) AS e
+FROM policies WHERE coalesce(lower(trim(status)), '') <> 'pending'"""
+
+LOSS_RATIO_MONTHLY_SQL = f"""
+WITH t AS ({_TERMS}),
+d AS (SELECT state, CAST(written_premium AS DOUBLE) / (x - s) AS earned,
+             CAST(unnest(generate_series(s, e - 1, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM t WHERE written_premium IS NOT NULL AND x > s AND e > s),
+f AS (SELECT date_trunc('month', day) AS month, state, earned, 0 AS claims, NULL AS loss FROM d
+      UNION ALL
+      SELECT date_trunc('month', loss_ts), upper(trim(base_state)), 0, 1, loss_estimate
+      FROM claims JOIN policies USING (policy_id) WHERE loss_ts IS NOT NULL)
+SELECT CAST(month AS DATE) AS month, state, sum(earned) AS earned_premium, CAST(sum(claims) AS BIGINT) AS claims,
+       CAST(coalesce(sum(loss), 0) AS DECIMAL(22,2)) AS losses,
+       CASE WHEN sum(earned) > 0 THEN CAST(coalesce(sum(loss), 0) AS DOUBLE) / sum(earned) END AS loss_ratio
+FROM f GROUP BY ALL
+"""
+
+LOSS_DEVELOPMENT_MONTHLY_SQL = """
+WITH p AS (SELECT date_trunc('month', loss_ts) AS m, date_trunc('month', created_ts) AS paid, amount,
+                  greatest(0, date_diff('month', loss_ts, created_ts)) AS age
+           FROM claim_transactions t JOIN claims c USING (claim_id)
+           WHERE lower(trim(txn_type)) = 'payment' AND lower(trim(t.status)) = 'issued'
+             AND amount IS NOT NULL AND loss_ts IS NOT NULL),
+c AS (SELECT date_trunc('month', loss_ts) AS m, count(*) AS claims FROM claims WHERE loss_ts IS NOT NULL GROUP BY 1),
+g AS (SELECT m, claims, unnest(range(0, 1 + greatest(0, date_diff('month', m, (SELECT max(paid) FROM p))))) AS age FROM c)
+SELECT CAST(g.m AS DATE) AS loss_month, CAST(g.age AS INTEGER) AS age_months, claims,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS paid_to_date
+FROM g LEFT JOIN p ON p.m = g.m AND p.age <= g.age GROUP BY ALL
+"""
+
+POLICY_RETENTION_MONTHLY_SQL = f"""
+WITH t AS (SELECT s, e, policy_id IN (SELECT prior_policy_id FROM policies WHERE prior_policy_id IS NOT NULL) AS renewed
+           FROM ({_TERMS}) WHERE s IS NOT NULL AND (e IS NULL OR e > s)),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(s)), date_trunc('month', greatest(max(s), max(e))),
+                                         INTERVAL 1 MONTH)) AS DATE) AS month FROM t),
+n AS (SELECT month, CAST(month + INTERVAL 1 MONTH AS DATE) AS next FROM m)
+SELECT month, count(*) FILTER (s < month AND (e IS NULL OR e >= month)) AS opening,
+       count(*) FILTER (s >= month AND s < next) AS started, count(*) FILTER (e >= month AND e < next) AS ended,
+       count(*) FILTER (e >= month AND e < next AND renewed) AS renewed,
+       count(*) FILTER (e >= month AND e < next AND NOT renewed) AS lost,
+       count(*) FILTER (s < next AND (e IS NULL OR e >= next)) AS closing
+FROM n CROSS JOIN t GROUP BY month
+"""
+
+CUSTOMER_ACCOUNT_SUMMARY_SQL = """
+WITH e AS (SELECT p.policyholder_id AS h, CASE lower(trim(event_type)) WHEN 'settled' THEN amount ELSE -amount END AS v
+           FROM (SELECT DISTINCT * FROM premium_payments) x JOIN policies p USING (policy_id)
+           WHERE lower(trim(event_type)) IN ('settled', 'refunded', 'chargeback')),
+c AS (SELECT p.policyholder_id AS h, claim_id FROM claims JOIN policies p USING (policy_id)),
+t AS (SELECT h, amount FROM claim_transactions JOIN c USING (claim_id)
+      WHERE lower(trim(txn_type)) = 'payment' AND lower(trim(status)) = 'issued')
+SELECT policyholder_id, full_name AS customer_name,
+       (SELECT count(*) FROM policies p WHERE p.policyholder_id = o.policyholder_id) AS terms,
+       CAST(coalesce((SELECT sum(written_premium) FROM policies p WHERE p.policyholder_id = o.policyholder_id), 0)
+            AS DECIMAL(22,2)) AS written_premium,
+       CAST(coalesce((SELECT sum(v) FROM e WHERE h = o.policyholder_id), 0) AS DECIMAL(22,2)) AS collected,
+       (SELECT count(*) FROM c WHERE h = o.policyholder_id) AS claims,
+       CAST(coalesce((SELECT sum(amount) FROM t WHERE h = o.policyholder_id), 0) AS DECIMAL(22,2)) AS claims_paid
+FROM policyholders o
+"""
+
+OUTBOX_DELIVERY_STATUS_SQL = """
+WITH m AS (SELECT DISTINCT report_type, schedule_type, as_of_date
+           FROM run_outputs SEMI JOIN report_routes USING (report_type, schedule_type)),
+l AS (SELECT *, count(*) OVER (PARTITION BY report_type, schedule_type, as_of_date) AS tries FROM delivery_log
+      QUALIFY row_number() OVER (PARTITION BY report_type, schedule_type, as_of_date
+                                 ORDER BY logged_at DESC NULLS LAST, log_id DESC) = 1)
+SELECT report_type, schedule_type, as_of_date, CASE WHEN tries IS NULL THEN 'never_sent' ELSE 'failed' END AS state,
+       coalesce(tries, 0) AS tries, logged_at AS last_try, error
+FROM m LEFT JOIN l USING (report_type, schedule_type, as_of_date)
+WHERE coalesce(lower(trim(status)), '') <> 'sent'
+"""

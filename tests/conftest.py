@@ -18,7 +18,7 @@ import pytest
 from cadence.session import build_session
 
 TABLES = ("coverage_types", "report_routes", "policyholders", "policies", "claims",
-          "claim_transactions", "premium_payments", "run_requests")
+          "claim_transactions", "premium_payments", "run_requests", "run_outputs", "delivery_log")
 
 
 @pytest.fixture(scope="session")
