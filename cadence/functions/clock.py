@@ -21,11 +21,12 @@ OVERRIDE_PATTERN = r"^(\d+)-(\d+)-(\d+)$"
 def wall_clock(instant: ColumnOrName, tz: str = REPORT_TZ) -> Column:
     """Wall-clock time (``timestamp_ntz``) of a UTC instant in ``tz``.
 
-    The cast to ``timestamp_ntz`` reads the instant in the session zone, and
-    ``convert_timezone`` moves it from there to ``tz``, so the result does not
-    depend on the session zone.
+    The UTC wall-clock time is built from the microseconds since 1970. A cast would
+    go through the session zone, where an hour can occur twice.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit(tz), _col(instant).cast("timestamp_ntz"))
+    seconds = F.unix_micros(_col(instant)).cast("decimal(20,0)") / F.lit(1_000_000)
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def wall_literal(value) -> Column:

@@ -24,7 +24,7 @@ def policy_cancellations_report(policies: DataFrame, holders: DataFrame, schedul
                     "cancel_reason", "written_premium"))
 
 
-def policy_renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFrame:
+def policy_renewal_chains(policies: DataFrame) -> DataFrame:
     """First term, position and start of the renewal chain of every term.
 
     Links are followed by pointer doubling: each round replaces every term's
@@ -57,9 +57,7 @@ def policy_renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFram
     done = state.where("done")
     walking = state.where(~F.col("done"))
     remaining = walking.count()
-    for _ in range(max_rounds):
-        if remaining == 0:
-            break
+    while remaining:
         lookup = done.unionByName(walking).select(
             F.col("policy_id").alias("_p"), F.col("ptr").alias("_pptr"),
             F.col("hops").alias("_phops"), F.col("done").alias("_pdone"))
@@ -72,7 +70,7 @@ def policy_renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFram
         walking = stepped.where(~F.col("done"))
         now = walking.count()
         done = done.unionByName(finished)
-        if now == remaining:
+        if now == remaining:  # only terms on or before cycles are left
             break
         remaining = now
     state = done.unionByName(walking)

@@ -241,33 +241,26 @@ def backfill(df: DataFrame, ts_col: str, first, last, schedules=SCHEDULES,
     return runs
 
 
-# A runs table larger than this is joined without a broadcast.
-MAX_BROADCAST_RUNS = 1_000_000
-
-
 def backfill_runs(df: DataFrame, ts_col: str, runs: DataFrame) -> DataFrame:
     """Tag each row with every run of ``runs`` whose window holds it.
 
     ``runs`` has ``schedule_type`` and ``as_of_date`` (any subset of dates,
     such as the runs a stopped backfill did not finish). The rows are tagged
     over the runs' overall date range in one scan, then kept for the listed
-    runs only with an equi join on the run key. The runs table is broadcast
-    when its counted size is below ``MAX_BROADCAST_RUNS``; it grows with the
-    calendar, not with the data.
+    runs only with an equi join on the run key. Adaptive execution
+    chooses the join by the measured size of the runs table.
     """
     keys = runs.select("schedule_type", "as_of_date").distinct()
     summary = keys.agg(F.min("as_of_date").alias("first"), F.max("as_of_date").alias("last"),
-                       F.collect_set("schedule_type").alias("schedules"),
-                       F.count(F.lit(1)).alias("n")).first()
-    if not summary.n:
+                       F.collect_set("schedule_type").alias("schedules")).first()
+    if not summary.schedules:
         return backfill(df, ts_col, _dt.date(1970, 1, 1), _dt.date(1970, 1, 1)).limit(0)
     unknown = set(summary.schedules) - set(SCHEDULES)
     if unknown:
         raise ValueError(f"unknown schedules {sorted(unknown)}")
     tagged = backfill(df, ts_col, summary.first, summary.last,
                       tuple(s for s in SCHEDULES if s in summary.schedules))
-    side = F.broadcast(keys) if summary.n <= MAX_BROADCAST_RUNS else keys
-    return tagged.join(side, ["schedule_type", "as_of_date"], "left_semi")
+    return tagged.join(keys, ["schedule_type", "as_of_date"], "left_semi")
 
 
 def payment_runs(payments: DataFrame, first, last, schedules=SCHEDULES) -> DataFrame:

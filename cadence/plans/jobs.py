@@ -326,13 +326,16 @@ def cust_loss_backfill(spark: SparkSession, tables_root: str, first=None, last=N
 
 
 def run_manifest(spark: SparkSession, tables_root: str, first=None, last=None, *,
-                 brand: str = DEFAULT_BRAND, output_root: str | None = None,
-                 now: _dt.datetime | None = None) -> DataFrame:
+                 brand: str = DEFAULT_BRAND) -> DataFrame:
     """Manifest of the daily payment runs over ``[first, last]`` (default: the
-    whole history): window, output name and record count, 0 for empty runs."""
-    _, manifest = _backfill(spark, tables_root, rp.PAYMENT, (DAILY,), first, last, brand,
-                            output_root, "parquet", now)
-    return manifest.select(*bookkeeping.MANIFEST_COLUMNS)
+    whole history): window, output name and record count, 0 for empty runs.
+    The rows are only counted; stored runs stay as they are."""
+    if first is None or last is None:
+        lo, hi = data_range(spark, tables_root, rp.PAYMENT, (DAILY,))
+        first, last = first or lo, last or hi
+    counts = bookkeeping.run_counts(tagged_rows(spark, tables_root, rp.PAYMENT, first, last, (DAILY,)))
+    return bookkeeping.run_manifest(_calendar(spark, first, last, (DAILY,)), counts, rp.PAYMENT, brand) \
+        .select(*bookkeeping.MANIFEST_COLUMNS)
 
 
 def backfill_restart(spark: SparkSession, tables_root: str, first, last, finished: DataFrame, *,
@@ -366,12 +369,7 @@ def backfill_restart(spark: SparkSession, tables_root: str, first, last, finishe
                          F.count(F.lit(1)).alias("n")).first()
     if bounds.n:
         rows = tagged_rows(spark, tables_root, rp.PAYMENT, bounds.lo, bounds.hi, (DAILY,))
-        # The missing runs are a subset of the calendar: at most one per day
-        # of the range, a bound known before any job runs.
-        keys = missing.select("schedule_type", "as_of_date")
-        if (last - first).days + 1 <= rp.MAX_BROADCAST_RUNS:
-            keys = F.broadcast(keys)
-        rows = rows.join(keys, ["schedule_type", "as_of_date"], "left_semi")
+        rows = rows.join(missing.select("schedule_type", "as_of_date"), ["schedule_type", "as_of_date"], "left_semi")
         _, run_ts = run_clock(None, now)
         store_runs(spark, rows, rp.PAYMENT, missing, root, brand, run_ts)
     manifest = read_manifest(spark, root).where(

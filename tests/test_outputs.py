@@ -70,7 +70,7 @@ def test_report_csv_job_matches_reference(spark, sf, duck, out_root):
 
 
 def test_manifest_counts_and_empty_runs(spark, sf, duck, out_root):
-    manifest = jobs.run_manifest(spark, sf, "2022-12-25", "2023-03-05", output_root=out_root).collect()
+    manifest = jobs.run_manifest(spark, sf, "2022-12-25", "2023-03-05").collect()
     assert len(manifest) == 71
     expected = duck.sql(jobs.RUN_MANIFEST_SQL).fetchall()
     wanted = [r for r in expected if D(2022, 12, 25) <= r[2] <= D(2023, 3, 5)]
@@ -85,7 +85,8 @@ def test_manifest_counts_and_empty_runs(spark, sf, duck, out_root):
 
 def test_restart_finishes_like_one_run(spark, sf, out_root):
     first, last = D(2022, 4, 1), D(2022, 4, 30)
-    whole = jobs.run_manifest(spark, sf, first, last, output_root=f"{out_root}/whole").collect()
+    jobs.payment_daily_backfill(spark, sf, first, last, output_root=f"{out_root}/whole")
+    whole = jobs.run_manifest(spark, sf, first, last).collect()
     # A made-up stopped attempt that finished only odd days.
     partial_root = f"{out_root}/partial"
     for day in range(1, 31, 2):

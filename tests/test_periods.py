@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import (daily_window, flatten_window, monthly_window, parse_override,
                                prior_week_window, schedule_window, weekly_window, with_as_of)
+from cadence.functions.clock import wall_clock
 from cadence.functions.periods import (daily_as_of, daily_period_start, monthly_period_start,
                                        period_calendar, weekly_period_start)
 from cadence.operators.reports import as_of_dates_holding, period_filter
@@ -185,3 +186,15 @@ def test_backfill_over_a_subset_of_runs(spark):
                                   ("weekly", D(2024, 1, 14)), ("monthly", D(2024, 2, 5))]}
     assert got == {k for k in full if (k[0], k[1]) in wanted}
     assert {(s, d) for s, d, _ in got} == wanted
+
+
+def test_wall_clock_when_the_session_zone_repeats_an_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.range(1).select(*(
+            wall_clock(F.timestamp_micros(F.lit(micros))).cast("string")
+            for micros in (1667712600000000, 1667716200000001, -1))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(times) == ("2022-11-06 00:30:00", "2022-11-06 01:30:00.000001", "1969-12-31 17:59:59.999999")
