@@ -10,11 +10,13 @@ overlap freely, never cross documents, and are judged on the input.
 2. Only anchors that occur twice can belong to repeated strings. Their surroundings
    are cut out of the texts. Of equal surroundings, each task passes on the earliest and
    marks the others, so a passage that is everywhere leaves each task once.
-3. The surroundings of an anchor are read in the order of the corpus. Each string of
-   100 bytes that was seen before is marked.
+3. The surroundings of an anchor are read in the order of the corpus, many anchors at a
+   time. Their suffix array, built by linear grouping (see ``suffix_order``), brings
+   equal strings of 100 bytes together. All but the first are marked.
 4. Each document's marked strings are merged and cut out.
 
-Strings are compared by 64-bit hashes, within their anchor. A null text counts as
+Hashes only choose what is sorted, but for an anchor with more surroundings than a task
+sorts at once: its later ones are compared with 64-bit hashes of the earlier. A null text counts as
 empty. A null id counts as the largest. Rows with the same id count as copies of one
 document: a string is not earlier than the same one at the same place. Other columns
 are not read.
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.arrow import batch_of, byte_strings
+from cadence.llm.suffix_order import string_numbers
 from cadence.sources.tables import read_table
 
 LENGTH = 100
@@ -157,6 +160,39 @@ def _surroundings(batches):
         yield emitted(rest[i:i + 50_000])
 
 
+def _repeats(texts: list[bytes], row: np.ndarray, nth: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each string of a batch occurred earlier in it.
+
+    ``row`` and ``nth`` say where each string is in ``texts``. A text that is equal to
+    an earlier one repeats as a whole. Of the others, the part between the first and the
+    last string with a repeated hash is sorted, equal parts once.
+    """
+    earliest: dict[bytes, int] = {}
+    new = np.array([earliest.setdefault(text, r) == r for r, text in enumerate(texts)])
+    repeated = ~new[row]
+    places = np.flatnonzero(new[row])
+    _, which, times = np.unique(hashes[places], return_inverse=True, return_counts=True)
+    often = places[times[which] > 1]
+    if not len(often):
+        return repeated
+    starts = np.flatnonzero(np.diff(row[often], prepend=-1))
+    rows, low = row[often[starts]], nth[often[starts]]
+    high = nth[often[np.append(starts[1:], len(often)) - 1]]
+    parts: dict[bytes, int] = {}
+    used, shift = 0, np.zeros(len(texts), np.int64)
+    for r, i, j in zip(rows.tolist(), low.tolist(), high.tolist(), strict=True):
+        part = texts[r][i:j + LENGTH]
+        at = parts.setdefault(part, used)
+        if at == used:
+            used += len(part)
+        shift[r] = at - i
+    distinct, which = np.unique(shift[row[often]] + nth[often], return_inverse=True)
+    numbers = string_numbers(b"".join(parts), distinct, LENGTH)[which]
+    repeated[often] = True
+    repeated[often[np.unique(numbers, return_index=True)[1]]] = False
+    return repeated
+
+
 def _seen_before(batches):
     """Of rows ordered by anchor, id and start, the strings that occurred before."""
     last, seen = None, np.empty(0, np.uint64)
@@ -174,11 +210,11 @@ def _seen_before(batches):
         row = np.repeat(np.arange(len(counts)), counts)
         nth = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
         hashes = hashes[np.repeat(np.cumsum(counts + LENGTH - 1) - counts - LENGTH + 1, counts) + nth]
-        hashes ^= anchors[row].view(np.uint64)
-        distinct, first = np.unique(hashes, return_index=True)
-        before = np.ones(len(hashes), bool)
-        before[first] = np.isin(distinct, seen) if anchors[0] == last else False
-        own = distinct[anchors[row[first]] == anchors[-1]]
+        before = _repeats(texts, row, nth, hashes)
+        # An anchor can have rows in several batches. Hashes stand for the earlier ones.
+        if anchors[0] == last:
+            before |= (anchors[row] == last) & np.isin(hashes, seen)
+        own = np.unique(hashes[anchors[row] == anchors[-1]])
         seen = np.union1d(seen, own) if anchors[-1] == last else own
         last = anchors[-1]
         # Runs of marked strings of a row.
