@@ -163,33 +163,33 @@ def _surroundings(batches):
 def _repeats(texts: list[bytes], row: np.ndarray, nth: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each string of a batch occurred earlier in it.
 
-    ``row`` and ``nth`` say where each string is in ``texts``. A text that is equal to
-    an earlier one repeats as a whole. Of the others, the part between the first and the
-    last string with a repeated hash is sorted, equal parts once.
+    ``row`` and ``nth`` say where each string is in ``texts``. A part of a text that is
+    equal to an earlier part repeats as a whole. The others are cut down to where their
+    hashes still repeat, until nothing changes. What is left is sorted.
     """
-    earliest: dict[bytes, int] = {}
-    new = np.array([earliest.setdefault(text, r) == r for r, text in enumerate(texts)])
-    repeated = ~new[row]
-    places = np.flatnonzero(new[row])
-    _, which, times = np.unique(hashes[places], return_inverse=True, return_counts=True)
-    often = places[times[which] > 1]
-    if not len(often):
-        return repeated
-    starts = np.flatnonzero(np.diff(row[often], prepend=-1))
-    rows, low = row[often[starts]], nth[often[starts]]
-    high = nth[often[np.append(starts[1:], len(often)) - 1]]
-    parts: dict[bytes, int] = {}
-    used, shift = 0, np.zeros(len(texts), np.int64)
-    for r, i, j in zip(rows.tolist(), low.tolist(), high.tolist(), strict=True):
-        part = texts[r][i:j + LENGTH]
-        at = parts.setdefault(part, used)
-        if at == used:
-            used += len(part)
-        shift[r] = at - i
-    distinct, which = np.unique(shift[row[often]] + nth[often], return_inverse=True)
-    numbers = string_numbers(b"".join(parts), distinct, LENGTH)[which]
-    repeated[often] = True
-    repeated[often[np.unique(numbers, return_index=True)[1]]] = False
+    repeated = np.zeros(len(row), bool)
+    left = np.arange(len(row))
+    while len(left):
+        starts = np.flatnonzero(np.diff(row[left], prepend=-1))
+        rows, low = row[left[starts]], nth[left[starts]]
+        high = nth[left[np.append(starts[1:], len(left)) - 1]]
+        parts: dict[bytes, int] = {}
+        used, shift = 0, np.full(len(texts), -LENGTH * 256)
+        for r, i, j in zip(rows.tolist(), low.tolist(), high.tolist(), strict=True):
+            part = texts[r][i:j + LENGTH]
+            if parts.setdefault(part, used) == used:
+                shift[r] = used - i
+                used += len(part)
+        new = shift[row[left]] > -LENGTH * 256
+        repeated[left[~new]] = True
+        _, which, times = np.unique(hashes[left[new]], return_inverse=True, return_counts=True)
+        often = left[new][times[which] > 1]
+        if len(often) == len(left):
+            numbers = string_numbers(b"".join(parts), shift[row[left]] + nth[left], LENGTH)
+            repeated[left] = True
+            repeated[left[np.unique(numbers, return_index=True)[1]]] = False
+            break
+        left = often
     return repeated
 
 
