@@ -71,6 +71,7 @@ def claim_paid_to_date(claims: DataFrame, transactions: DataFrame, as_of) -> Dat
         .select("claim_id", "loss_ts")
     paid = (issued_payments(transactions)
             .where(F.col("amount").isNotNull() & (F.col("created_ts") < end))
+            .join(in_window.select("claim_id"), "claim_id", "left_semi")
             .groupBy("claim_id")
             .agg(F.sum("amount").alias("_paid"), F.count(F.lit(1)).alias("_n")))
     return (in_window.join(paid, "claim_id", "left")

@@ -20,7 +20,7 @@ from cadence.functions.clock import wall_clock
 from cadence.functions.periods import (daily_as_of, daily_period_start, monthly_period_start,
                                        weekly_period_start)
 from cadence.functions.text import normalized
-from cadence.operators.reports import EVENT_KEY, events_of_type, settled_payments
+from cadence.operators.reports import EVENT_KEY, deliveries_of_type, events_of_type, settled_payments
 
 SECONDS_PER_DAY = 86400
 
@@ -116,8 +116,7 @@ def missed_payment_gaps(payments: DataFrame, max_gap_days: int = 35) -> DataFram
     the next. The per-policy ordering therefore runs over one summary row per
     policy and day, however many payments a policy has.
     """
-    settled = settled_payments(payments.select("payment_id", "event_seq", "event_type", "event_ts",
-                                               "policy_id"))
+    settled = deliveries_of_type(payments, "settled")
     days = (settled.select("policy_id", "event_ts", _day_number(F.col("event_ts")).alias("day"))
             .groupBy("policy_id", "day")
             .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")))
@@ -143,7 +142,7 @@ def failed_payment_summary(payments: DataFrame, within_days: int = 30) -> DataFr
     """
     cols = ("payment_id", "event_seq", "event_type", "event_ts", "policy_id", "failure_code")
     failed = events_of_type(payments.select(*cols), "failed")
-    settled = settled_payments(payments.select(*cols[:5]))
+    settled = deliveries_of_type(payments, "settled")
     settled_days = (settled.select("policy_id", _day_number(F.col("event_ts")).alias("day"), "event_ts")
                     .groupBy("policy_id", "day")
                     .agg(F.min("event_ts").alias("s_min"), F.max("event_ts").alias("s_max")))
@@ -217,8 +216,7 @@ def duplicate_delivery_audit(payments: DataFrame) -> DataFrame:
 def approx_payers_monthly(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct paying policyholders per Central month
     (HyperLogLog++, relative standard deviation ``rsd``)."""
-    settled = settled_payments(payments.select("payment_id", "event_seq", "event_type", "event_ts",
-                                               "policyholder_id"))
+    settled = deliveries_of_type(payments, "settled")
     return (settled.select(_month(wall_clock("event_ts")).alias("month"), "policyholder_id")
             .groupBy("month")
             .agg(F.approx_count_distinct("policyholder_id", rsd).cast("double").alias("payers_estimate")))

@@ -46,9 +46,15 @@ def check_report_type(report_type: str) -> str:
     return report_type
 
 
+def deliveries_of_type(payments: DataFrame, event_type: str) -> DataFrame:
+    """Deliveries of events of one type (compared trimmed, lower-case), repeats
+    included: for results that repeats can't change, such as extremes."""
+    return payments.where(normalized("event_type") == event_type)
+
+
 def events_of_type(payments: DataFrame, event_type: str) -> DataFrame:
-    """Distinct processor events of one type (compared trimmed, lower-case)."""
-    return payments.where(normalized("event_type") == event_type).dropDuplicates(list(EVENT_KEY))
+    """Distinct processor events of one type."""
+    return deliveries_of_type(payments, event_type).dropDuplicates(list(EVENT_KEY))
 
 
 def settled_payments(payments: DataFrame) -> DataFrame:
