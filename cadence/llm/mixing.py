@@ -12,13 +12,17 @@ only one total for each domain leaves it. A document's copies are its rate's who
 part, and one more if a hash of its id falls below the rest.
 
 The tokens to aim for are as many as the targets allow without using the scarcest
-domain more than once. Tokens are words between white space. A null text counts as
+domain more than once. A domain can also be limited: its target is then an upper bound.
+If no bound is exceeded, all rates are 1, and otherwise the tokens to aim for don't
+depend on how scarce the limited domains are. Tokens are words between white space. A null text counts as
 empty and gets the probabilities of an empty text. Rows with repeated ids count and are
 used alike. Other columns are not read. Without labelled documents, all rates are 1.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +72,9 @@ def _rates(domains, steps: list[list[float]], most_uses: float):
     return rate
 
 
-def fit_rates(members: DataFrame, targets: list[float], most_uses: float) -> list[list[float]]:
-    """The gradient steps that fit the rates of ``members(domains, n_tokens)``."""
+def fit_rates(members: DataFrame, targets: list[float], most_uses: float, limited: list[bool] | None = None) -> list[list[float]]:
+    """The gradient steps that fit the rates of ``members(domains, n_tokens)``. Targets
+    of ``limited`` domains are upper bounds."""
     groups = members.groupBy("domains").agg(F.sum("n_tokens").cast("double").alias("tokens"))
     path = scratch_path(members.sparkSession, "domain-groups")
     groups.write.parquet(path)
@@ -82,7 +87,10 @@ def fit_rates(members: DataFrame, targets: list[float], most_uses: float) -> lis
     steepest = max(np.linalg.eigvalsh(np.array(sums[:n * n]).reshape(n, n)).max(), 1e-9)
     there = np.array(sums[n * n:])
     share = np.array(targets) / sum(targets)
-    goal = share * min((t / s for t, s in zip(there, share, strict=True) if s), default=0)
+    bound = np.array(limited or [False] * n)
+    if bound.any() and (there <= share * there.sum())[bound].all():
+        return []
+    goal = share * min((t / s for t, s, b in zip(there, share, bound, strict=True) if s and not b), default=0)
     steps: list[list[float]] = []
     while len(steps) < STEPS:
         over = there - goal
@@ -95,17 +103,18 @@ def fit_rates(members: DataFrame, targets: list[float], most_uses: float) -> lis
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict, most_uses: float = float("inf"), id_col: str = "doc_id",
-        text_col: str = "text") -> DataFrame:
+        text_col: str = "text", limited: Collection = ()) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``domains`` (a map of probabilities), ``rate`` and
     ``copies`` for each row of ``docs``. ``labelled`` has ``doc_id`` and ``domain``;
-    ``targets`` has each domain's share of the tokens, 0 if it has none."""
+    ``targets`` has each domain's share of the tokens, 0 if it has none. Those of the
+    ``limited`` domains are upper bounds."""
     spark = docs.sparkSession
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
     domains, members = _memberships(rows, labelled)
     path = scratch_path(spark, "domain-members")
     members.write.parquet(path)
     members = spark.read.schema(members.schema).parquet(path)
-    steps = fit_rates(members, [targets.get(d, 0.0) for d in domains], most_uses) if domains else []
+    steps = fit_rates(members, [targets.get(d, 0.0) for d in domains], most_uses, [d in limited for d in domains]) if domains else []
     rated = members.withColumn("rate", _rates(F.col("domains"), steps, most_uses))
     part = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*map(F.lit, domains)) if domains else F.array().cast("array<string>")

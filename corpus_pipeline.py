@@ -8,7 +8,7 @@ as Parquet and read again for the next stage. All but the last return the column
 * ``exact_dedup`` keeps one document of each text;
 * ``near_dedup`` keeps one document of each group whose five-word shingles are 80 per
   cent the same;
-* ``mixing`` drops part of the low-quality text, to a tenth of the tokens;
+* ``mixing`` drops part of the low-quality text if it has over a tenth of the tokens;
 * ``packing`` gives each document's tokens their place in sequences of 4096.
 """
 
@@ -38,7 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = mixing.quality_labels(read_table(spark, sf_dir, "labels"))
-    return mixing.use_by_rate(docs, mixing.mix(docs, labels, mixing.QUALITY_TARGETS, most_uses=1.0))
+    mixed = mixing.mix(docs, labels, mixing.QUALITY_TARGETS, most_uses=1.0, limited=[0])
+    return mixing.use_by_rate(docs, mixed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadence.llm import language, mixing, toxicity
 
 ENGLISH = "the of and water house people with from other which their about would these thing".split()
@@ -77,3 +78,19 @@ def test_mixing_without_labels_and_without_rows(spark):
     labelled = spark.createDataFrame([], "doc_id bigint, domain int")
     assert {r.rate for r in mixing.mix(docs, labelled, {1: 1.0}).collect()} == {1.0}
     assert mixing.mix(docs.limit(0), labelled, {1: 1.0}).count() == 0
+
+
+@pytest.mark.parametrize("low_of_100", [3, 40])
+def test_pipeline_mixing_drops_only_excess_low_quality_text(spark, tmp_path, low_of_100):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, GERMAN if i % 100 < low_of_100 else ENGLISH, 40)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 100 >= low_of_100)) for i in range(1000)], "doc_id bigint, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = [r.doc_id for r in corpus_pipeline.mix_by_quality(spark, docs, str(tmp_path)).collect()]
+    low = sum(i % 100 < low_of_100 for i in kept)
+    assert len(kept) - low >= 0.995 * 10 * (100 - low_of_100)
+    if low_of_100 == 3:
+        assert len(kept) == len(rows)
+    else:
+        assert 0.07 < low / len(kept) < 0.13
