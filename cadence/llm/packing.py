@@ -49,23 +49,27 @@ class WordIds(dict):
     The tokenizer drops white space and never joins characters across it, so a
     text's ids are those of its chunks in order. It also splits letters from signs
     that follow them. Words of Latin letters need none of the tokenizer's normalising
-    and splitting and go straight to its model.
+    and splitting and go straight to its model. Chunks with one of the tokenizer's added
+    tokens, such as an end mark, are left whole, as these can contain signs and letters.
     """
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.model = self.tokenizer.model
+        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {i: as_bytes.pre_tokenize_str(chr(i).lower())[0][0] for i in range(256) if chr(i).isalpha()}
 
     def __missing__(self, chunk: str) -> bytes:
         word = chunk.rstrip(string.punctuation)
+        lower = chunk.lower()
+        whole = any(token in lower for token in self.added)
         if "\n" in chunk:
             ids = b"".join(map(self.__getitem__, chunk.split("\n")))
-        elif len(word) < len(chunk) and word[-1:].isalpha():
+        elif not whole and len(word) < len(chunk) and word[-1:].isalpha():
             ids = self[word] + self[chunk[len(word):]]
         else:
-            if chunk.isalpha() and max(chunk) <= "\xff":
+            if not whole and chunk.isalpha() and max(chunk) <= "\xff":
                 found = [token.id for token in self.model.tokenize(chunk.translate(self.letters))]
             else:
                 found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
