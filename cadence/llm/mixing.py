@@ -5,6 +5,9 @@ each domain. Each document gets a rate, the expected number of times that it is
 used. Rates are fitted by least squares, so that the expected tokens of each domain,
 over all documents and probabilities, match its target share. Projected gradient
 steps start from a rate of 1 and keep rates at 0 or more, and at ``most_uses`` or less.
+They end when the projected gradient is near zero. Misses are measured by how much the
+rates would have to change to make up for them, so a scarce domain takes no more steps
+than others, and each step carries on part of the last one's change.
 
 Probabilities are rounded, so documents with equal ones have equal rates, and a
 gradient needs one row for each different set of probabilities. Spark sums these rows;
@@ -21,11 +24,12 @@ used alike. Other columns are not read. Without labelled documents, all rates ar
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import spectrum
@@ -38,8 +42,8 @@ from cadence.sources.tables import read_table
 QUALITY_TARGETS = {1: 0.9, 0: 0.1}
 #: Decimals of probabilities.
 DECIMALS = 2
-STEPS = 60
-CLOSE = 1e-3
+#: The projected gradient counts as zero when a step moves less than this share of each domain's tokens.
+CLOSE = 1e-4
 
 
 def _memberships(rows: DataFrame, labelled: DataFrame) -> tuple[list, DataFrame]:
@@ -62,17 +66,26 @@ def _memberships(rows: DataFrame, labelled: DataFrame) -> tuple[list, DataFrame]
     return domains, rows.mapInArrow(predict, "doc_id bigint, n_tokens bigint, domains array<double>")
 
 
-def _rates(domains, steps: list[list[float]], most_uses: float):
-    """A document's rate after the steps, each of which has a number for each domain."""
-    rate = F.lit(1.0)
-    if steps:
-        taken = F.array(*(F.array(*map(F.lit, step)) for step in steps))
-        rate = F.aggregate(taken, rate, lambda r, step: F.least(F.lit(most_uses), F.greatest(F.lit(0.0), r - F.aggregate(
-            F.zip_with(step, domains, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x))))
-    return rate
+def _after(domains: Column, steps: list[tuple[float, list[float]]], most_uses: float) -> Column:
+    """A document's ``rate`` after the steps, and where the last one started ``from``.
+    A step has the part of the last change to carry on, and a number for each domain."""
+    state = F.struct(F.lit(1.0).alias("rate"), F.lit(0.0).alias("change"), F.lit(1.0).alias("from"))
+    if not steps:
+        return state
+    # One constant, as thousands of literals would take longer to plan than to use.
+    taken = F.from_json(F.lit(json.dumps([{"carried": c, "step": s} for c, s in steps])), "array<struct<carried double, step array<double>>>")
 
+    def move(last, own):
+        start = last["rate"] + own["carried"] * last["change"]
+        down = F.aggregate(F.zip_with(own["step"], domains, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+        rate = F.least(F.lit(most_uses), F.greatest(F.lit(0.0), start - down))
+        return F.struct(rate.alias("rate"), (rate - last["rate"]).alias("change"), start.alias("from"))
 
-def fit_rates(members: DataFrame, targets: list[float], most_uses: float, limited: list[bool] | None = None) -> list[list[float]]:
+    return F.aggregate(taken, state, move)
+
+
+def fit_rates(members: DataFrame, targets: list[float], most_uses: float,
+              limited: list[bool] | None = None) -> list[tuple[float, list[float]]]:
     """The gradient steps that fit the rates of ``members(domains, n_tokens)``. Targets
     of ``limited`` domains are upper bounds."""
     groups = members.groupBy("domains").agg(F.sum("n_tokens").cast("double").alias("tokens"))
@@ -84,21 +97,28 @@ def fit_rates(members: DataFrame, targets: list[float], most_uses: float, limite
     sums = groups.agg(*(F.sum(F.col("tokens") * a * b) for a in at for b in at), *(F.sum(F.col("tokens") * a) for a in at)).first()
     if sums[0] is None:
         return []
-    steepest = max(np.linalg.eigvalsh(np.array(sums[:n * n]).reshape(n, n)).max(), 1e-9)
     there = np.array(sums[n * n:])
+    # The small addition keeps domains apart that all documents have in the same proportion.
+    scale = np.linalg.pinv(np.array(sums[:n * n]).reshape(n, n) + 1e-6 * np.diag(there), hermitian=True)
     share = np.array(targets) / sum(targets)
     bound = np.array(limited or [False] * n)
     if bound.any() and (there <= share * there.sum())[bound].all():
         return []
     goal = share * min((t / s for t, s, b in zip(there, share, bound, strict=True) if s and not b), default=0)
-    steps: list[list[float]] = []
-    while len(steps) < STEPS:
-        over = there - goal
-        if np.abs(over).max() <= CLOSE * goal.sum():
-            break
-        steps.append((over / steepest).tolist())
-        rate = _rates(F.col("domains"), steps, most_uses)
-        there = np.array(groups.agg(*(F.sum(F.col("tokens") * rate * a) for a in at)).first())
+    steps: list[tuple[float, list[float]]] = []
+    near, change, pace, moved = CLOSE * there, np.zeros(n), 1.0, there
+    while (moved > near).any():
+        next_pace = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
+        carried = (pace - 1) / next_pace
+        step = scale @ (there + carried * change - goal)
+        steps.append((carried, step.tolist()))
+        after = _after(F.col("domains"), steps, most_uses)
+        found = (groups.select("domains", "tokens", after.alias("after"))
+                 .agg(*(F.sum(F.col("tokens") * F.col("after.rate") * a) for a in at),
+                      *(F.sum(F.col("tokens") * F.abs(F.col("after.rate") - F.col("after.from")) * a) for a in at)).first())
+        change, there, moved = np.array(found[:n]) - there, np.array(found[:n]), np.array(found[n:])
+        # A change uphill went too far, so the next step starts afresh.
+        pace = 1.0 if step @ change > 0 else next_pace
     return steps
 
 
@@ -115,7 +135,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict, most_uses: float =
     members.write.parquet(path)
     members = spark.read.schema(members.schema).parquet(path)
     steps = fit_rates(members, [targets.get(d, 0.0) for d in domains], most_uses, [d in limited for d in domains]) if domains else []
-    rated = members.withColumn("rate", _rates(F.col("domains"), steps, most_uses))
+    rated = members.withColumn("rate", _after(F.col("domains"), steps, most_uses)["rate"])
     part = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*map(F.lit, domains)) if domains else F.array().cast("array<string>")
     return rated.select("doc_id", "n_tokens", F.map_from_arrays(names, "domains").alias("domains"), "rate",

@@ -94,3 +94,14 @@ def test_pipeline_mixing_drops_only_excess_low_quality_text(spark, tmp_path, low
         assert len(kept) == len(rows)
     else:
         assert 0.07 < low / len(kept) < 0.13
+
+
+def test_mixing_meets_targets_of_scarce_domains(spark):
+    # A two-hundredth of the tokens is German.
+    rng = random.Random(13)
+    rows = [(i, prose(rng, GERMAN if i % 200 == 0 else ENGLISH, 30)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labelled = spark.createDataFrame([(i, "de" if i % 200 == 0 else "en") for i in range(2000)], "doc_id bigint, domain string")
+    mixed = mixing.mix(docs, labelled, {"en": 0.7, "de": 0.3})
+    totals = mixed.select(*(F.sum(F.col("n_tokens") * F.col("rate") * F.col("domains")[d]).alias(d) for d in ("en", "de"))).first()
+    assert totals.de / (totals.de + totals.en) == pytest.approx(0.3, rel=0.01)
