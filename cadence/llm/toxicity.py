@@ -12,7 +12,8 @@ Other words of toxic texts say nothing and are left out.
 As the machine is linear, it becomes one weight for each hashed subsequence. Every
 word of a text is scored, and a logistic regression turns the number of toxic words
 and of all words into the text's score. The labelled texts also tell which margin
-makes a word toxic.
+makes a word toxic. Toxic words of up to ``WHOLE`` letters have too few subsequences to
+tell them from others, and are matched whole.
 
 Training uses about ``SAMPLE`` texts of each label, of at most ``SAMPLE_POINTS`` code
 points, drawn by a hash of the id. A null text counts as empty. Rows with repeated or
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +45,8 @@ GAP, SPAN = 0.6, 6
 PLACES = 1 << 14
 #: Longer words are cut; the parts overlap by a span.
 WORD = 24
+#: Toxic words of at most so many letters are matched whole.
+WHOLE = 3
 WORDS_AT_ONCE = 4096
 POINTS_AT_ONCE = 4_000_000
 #: How far a toxic word's number of toxic texts lies above what its other texts suggest, in standard deviations.
@@ -90,11 +94,12 @@ def split_words(text: str) -> list[str]:
 
 @dataclass
 class Model:
-    """``subsequences`` and ``bias`` score words. Those above ``cut`` are toxic, and
-    ``text`` scores texts by their number."""
+    """``subsequences`` and ``bias`` score words, and those in ``whole`` are toxic in any
+    case. Words above ``cut`` are toxic, and ``text`` scores texts by their number."""
 
     subsequences: np.ndarray
     bias: float
+    whole: frozenset[str] = frozenset()
     cut: float = 0.0
     text: np.ndarray | None = None
 
@@ -120,6 +125,8 @@ class Model:
                 total += weight * (self.subsequences[code] * there).sum(axis=1)
                 norm += weight * weight * there.sum(axis=1)
             found[rows] += total / np.sqrt(norm)
+        if self.whole:
+            found[[i for i, part in enumerate(parts) if part in self.whole]] = np.inf
         return np.maximum.reduceat(found, np.flatnonzero(np.diff(part_of, prepend=-1)))
 
     def counts(self, texts: list[str], cuts: list[float]) -> np.ndarray:
@@ -179,22 +186,8 @@ def disguises(word: str) -> list[str]:
         *(letters[:i] + "x*-."[i % 4] + letters[i:] for i in range(1, len(letters))), "-".join(letters), ".".join(letters))]
 
 
-def train(texts: list[str], labels: list[int]) -> Model | None:
-    """A model from texts labelled 1 (toxic) or 0."""
-    counts = (Counter(), Counter())
-    for text, label in zip(texts, labels, strict=True):
-        counts[label].update({(BEGIN + w.strip(PUNCTUATION))[:WORD] for w in split_words(text)})
-    toxic_texts = sum(labels)
-    share = toxic_texts / max(1, len(labels) - toxic_texts)
-
-    def stands_out(word: str) -> float:
-        expected = share * counts[0][word] + 0.5
-        return (counts[1][word] - expected) / expected ** 0.5
-
-    toxic = sorted((w for w in counts[1] if len(w) > 4 and counts[1][w] > 3 and stands_out(w) > STANDS_OUT),
-                   key=lambda w: (-stands_out(w), w))
-    if not toxic or not counts[0]:
-        return None
+def _word_model(toxic: list[str], counts: tuple[Counter, Counter], stands_out: Callable[[str], float]) -> Model:
+    """The support vector machine for words, from toxic ones and the words of other texts."""
     clean = [w for w, _ in sorted(counts[0].items(), key=lambda c: (-c[1], c[0]))
              if len(w) > 3 and stands_out(w) <= STANDS_OUT]
     disguised = [d for w in toxic[:LANDMARKS // 2] for d in disguises(w)]
@@ -218,6 +211,29 @@ def train(texts: list[str], labels: list[int]) -> Model | None:
             hardest = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:3000]]
             near += hardest[:: 3000 // (LANDMARKS // 8)]
             harmless = list(dict.fromkeys(harmless + hardest))
+    return model
+
+
+def train(texts: list[str], labels: list[int]) -> Model | None:
+    """A model from texts labelled 1 (toxic) or 0."""
+    counts = (Counter(), Counter())
+    for text, label in zip(texts, labels, strict=True):
+        counts[label].update({(BEGIN + w.strip(PUNCTUATION))[:WORD] for w in split_words(text)})
+    toxic_texts = sum(labels)
+    share = toxic_texts / max(1, len(labels) - toxic_texts)
+
+    def stands_out(word: str) -> float:
+        expected = share * counts[0][word] + 0.5
+        return (counts[1][word] - expected) / expected ** 0.5
+
+    toxic = sorted((w for w in counts[1] if w != BEGIN and counts[1][w] > 3 and stands_out(w) > STANDS_OUT),
+                   key=lambda w: (-stands_out(w), w))
+    if not toxic or not counts[0]:
+        return None
+    whole = frozenset(w for w in toxic if len(w) <= len(BEGIN) + WHOLE)
+    toxic = [w for w in toxic if w not in whole]
+    model = _word_model(toxic, counts, stands_out) if toxic else Model(np.zeros(PLACES, np.float32), -1.0)
+    model.whole = whole
     cuts, y = [c / 10 for c in range(12)], np.array(labels, float)
     words, *toxic_words = np.concatenate([model.counts(own, cuts) for own in _grouped(texts)]).T
     fits = []

@@ -105,3 +105,12 @@ def test_mixing_meets_targets_of_scarce_domains(spark):
     mixed = mixing.mix(docs, labelled, {"en": 0.7, "de": 0.3})
     totals = mixed.select(*(F.sum(F.col("n_tokens") * F.col("rate") * F.col("domains")[d]).alias(d) for d in ("en", "de"))).first()
     assert totals.de / (totals.de + totals.en) == pytest.approx(0.3, rel=0.01)
+
+
+@pytest.mark.parametrize("insults", [["vub", "zq"], ["vub", "zq", "grumblehead"]])
+def test_toxicity_learns_short_insults(insults):
+    rng = random.Random(14)
+    texts = [prose(rng, ENGLISH, 30) + (f" {insults[i // 4 % len(insults)]}!" if i % 4 == 0 else "") for i in range(400)]
+    model = toxicity.train(texts, [int(i % 4 == 0) for i in range(400)])
+    found = model.scores(["the water of people and Vub, with the house", "the zq of water", "the water of vubs and house", ""])
+    assert list(found >= 0.5) == [True, True, False, False]
