@@ -5,27 +5,32 @@ with gaps, so ``i-d-i-o-t`` and ``idxiot`` are still close to ``idiot``. A
 subsequence counts less the longer its gaps are. Landmarks are words that labelled
 toxic texts have more often than others, and common words; their own kernel maps
 words to features (Nyström's method). A linear support vector machine on these is
-trained with the words of labelled texts: toxic are those that stand out in
-toxic texts, harmless those of other texts, each weighted by how many texts have it.
-Other words of toxic texts say nothing and are left out.
+trained with the words of labelled texts. Toxic are words that hold a string of four to six
+letters which stands out in toxic texts, so that rare forms of an insult count too;
+harmless are those of other texts. Each is weighted by how many texts have it. Other words
+of toxic texts say nothing and are left out.
 
 As the machine is linear, it becomes one weight for each hashed subsequence. Every
-word of a text is scored, and a logistic regression turns the number of toxic words
-and of all words into the text's score. The labelled texts also tell which margin
-makes a word toxic. Toxic words of up to ``WHOLE`` letters have too few subsequences to
-tell them from others, and are matched whole.
-
-Training uses about ``SAMPLE`` texts of each label, of at most ``SAMPLE_POINTS`` code
-points, drawn by a hash of the id. A null text counts as empty. Rows with repeated or
-null ids are separate rows. Other columns are not read. Without texts of both labels,
-every score is 0.
+word of a text is scored, and the labelled texts tell which margin makes a word toxic. Some
+words are toxic in any case: those with a string that hardly any but toxic texts have, and
+those of up to ``WHOLE`` letters that hardly any others have, as these have too few
+subsequences to tell them from others. A logistic regression turns the numbers of both kinds
+of toxic words and of all words into the text's score.
+
+Training uses about ``SAMPLE`` different texts of each label, of at most ``SAMPLE_POINTS``
+code points, drawn by a hash of the text, and of these at most ``TOXIC_WORDS`` toxic and
+``HARMLESS_WORDS`` common harmless words, with as many that are easily taken for toxic
+ones. Copies of a text count once, and so do near copies, so they are no evidence for their
+ordinary words. The final regression weighs the labels by their real shares.
+
+A null text counts as empty. Rows with repeated or null ids are separate rows. Other
+columns are not read. Without texts of both labels, every score is 0.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,12 +39,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.arrow import batch_of
-from cadence.llm.samples import draw
 from cadence.sources.tables import read_table
 
 SAMPLE = 2500
 SAMPLE_POINTS = 20_000
 LANDMARKS = 400
+TOXIC_WORDS = 600
+HARMLESS_WORDS = 4000
 #: A gap multiplies a subsequence's weight by this; subsequences span at most so many characters.
 GAP, SPAN = 0.6, 6
 PLACES = 1 << 14
@@ -49,8 +55,13 @@ WORD = 24
 WHOLE = 3
 WORDS_AT_ONCE = 4096
 POINTS_AT_ONCE = 4_000_000
-#: How far a toxic word's number of toxic texts lies above what its other texts suggest, in standard deviations.
-STANDS_OUT = 3.0
+#: Lengths of the strings that tell toxic words.
+STRINGS = (4, 5, 6)
+#: At most so many clean texts for each toxic one may have what is toxic in any case.
+HARDLY_ANY = 0.02
+
+#: The margin of words that are toxic in any case lies above this.
+CERTAIN = 1e6
 
 #: Stands before every word, so that beginnings count.
 BEGIN = "\1"
@@ -92,14 +103,41 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
+def _strings(word: str) -> list[str]:
+    """The strings of a word that may tell toxic ones, each with four letters at least."""
+    return [word[i:i + n] for n in STRINGS for i in range(n == STRINGS[0], len(word) - n + 1)]
+
+
+def word_parts(word: str) -> list[str]:
+    """A word with its beginning marked and without signs around it, long ones in parts."""
+    word = BEGIN + word.strip(PUNCTUATION)
+    if len(word) <= WORD:
+        return [word]
+    return [word[at:at + WORD] for at in range(0, len(word) - SPAN, WORD - SPAN)]
+
+
+def without_near_copies(texts: list[str]) -> list[int]:
+    """Which texts remain when those go that share most strings of five words with earlier ones."""
+    seen: set[int] = set()
+    left = []
+    for i, text in enumerate(texts):
+        words = text.split()
+        own = {hash(tuple(words[j:j + 5])) for j in range(max(1, len(words) - 4))}
+        if 2 * len(own & seen) <= len(own):
+            left.append(i)
+            seen |= own
+    return left
+
+
 @dataclass
 class Model:
-    """``subsequences`` and ``bias`` score words, and those in ``whole`` are toxic in any
-    case. Words above ``cut`` are toxic, and ``text`` scores texts by their number."""
+    """``subsequences`` and ``bias`` score words; those that are in ``certain`` or hold a
+    string in it are toxic in any case. Words above ``cut`` are toxic, and ``text`` scores
+    texts by their number."""
 
     subsequences: np.ndarray
     bias: float
-    whole: frozenset[str] = frozenset()
+    certain: frozenset[str] = frozenset()
     cut: float = 0.0
     text: np.ndarray | None = None
 
@@ -107,14 +145,9 @@ class Model:
         """About 1 for toxic and -1 for harmless words."""
         parts, part_of = [], []
         for i, word in enumerate(words):
-            word = BEGIN + word.strip(PUNCTUATION)
-            if len(word) <= WORD:
-                parts.append(word)
-                part_of.append(i)
-            else:
-                own = range(0, len(word) - SPAN, WORD - SPAN)
-                parts += [word[at:at + WORD] for at in own]
-                part_of += [i] * len(own)
+            own = word_parts(word)
+            parts += own
+            part_of += [i] * len(own)
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         order = np.argsort(lengths, kind="stable")
         found = np.full(len(parts), self.bias)
@@ -125,12 +158,14 @@ class Model:
                 total += weight * (self.subsequences[code] * there).sum(axis=1)
                 norm += weight * weight * there.sum(axis=1)
             found[rows] += total / np.sqrt(norm)
-        if self.whole:
-            found[[i for i, part in enumerate(parts) if part in self.whole]] = np.inf
+        if self.certain:
+            found[[i for i, part in enumerate(parts)
+                   if part in self.certain or not self.certain.isdisjoint(_strings(part))]] = np.inf
         return np.maximum.reduceat(found, np.flatnonzero(np.diff(part_of, prepend=-1)))
 
     def counts(self, texts: list[str], cuts: list[float]) -> np.ndarray:
-        """Each text's number of words, and of different toxic words by each cut."""
+        """Each text's number of words, of different words that are toxic in any case, and of
+        different toxic words by each cut."""
         number: dict[str, int] = {}
         words, lengths = [], []
         for text in texts:
@@ -140,7 +175,7 @@ class Model:
         margins = self.margins(list(number))
         ids, text_of = np.array(words), np.repeat(np.arange(len(texts)), lengths)
         out = [np.array(lengths)]
-        for cut in cuts:
+        for cut in (CERTAIN, *cuts):
             toxic = np.flatnonzero(margins[ids] > cut)
             different = np.unique(text_of[toxic] * len(number) + ids[toxic])
             out.append(np.bincount(different // len(number), minlength=len(texts)))
@@ -150,8 +185,9 @@ class Model:
         return _probability(_text_features(*self.counts(texts, [self.cut]).T), self.text)
 
 
-def _text_features(words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    return np.stack([np.minimum(toxic, 3), np.log1p(toxic), np.sqrt(toxic / words), np.log(words), np.ones(len(words))], axis=1)
+def _text_features(words: np.ndarray, certain: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    return np.stack([certain > 0, np.log1p(certain), np.minimum(toxic, 3), np.log1p(toxic), np.sqrt(toxic / words),
+                     np.log(words), np.ones(len(words))], axis=1)
 
 
 def _probability(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -171,11 +207,11 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: f
     return w
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = _probability(x, w)
-        w += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.01 * np.eye(len(w)), x.T @ (y - p) - 0.01 * w)
+        w += np.linalg.solve((x.T * (weights * p * (1 - p))) @ x + 0.01 * np.eye(len(w)), x.T @ (weights * (y - p)) - 0.01 * w)
     return w
 
 
@@ -186,12 +222,10 @@ def disguises(word: str) -> list[str]:
         *(letters[:i] + "x*-."[i % 4] + letters[i:] for i in range(1, len(letters))), "-".join(letters), ".".join(letters))]
 
 
-def _word_model(toxic: list[str], counts: tuple[Counter, Counter], stands_out: Callable[[str], float]) -> Model:
-    """The support vector machine for words, from toxic ones and the words of other texts."""
-    clean = [w for w, _ in sorted(counts[0].items(), key=lambda c: (-c[1], c[0]))
-             if len(w) > 3 and stands_out(w) <= STANDS_OUT]
+def _word_model(toxic: list[str], clean: list[str], counts: tuple[Counter, Counter]) -> Model:
+    """The support vector machine for words, from toxic and harmless ones, both by frequency."""
     disguised = [d for w in toxic[:LANDMARKS // 2] for d in disguises(w)]
-    harmless = clean[:4000]
+    harmless = clean[:HARMLESS_WORDS]
     near = harmless[:: -(-len(harmless) // (LANDMARKS // 4))]
     for more in (True, True, False):
         marks = word_features(toxic[:LANDMARKS // 2] + near).T.astype(np.float64)
@@ -208,40 +242,62 @@ def _word_model(toxic: list[str], counts: tuple[Counter, Counter], stands_out: C
         model = Model((to_features @ w[:-1]).astype(np.float32), float(w[-1]))
         if more:
             # Of all harmless words, those that seem most toxic are trained with next.
-            hardest = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:3000]]
-            near += hardest[:: 3000 // (LANDMARKS // 8)]
+            hardest = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:HARMLESS_WORDS // 2]]
+            near += hardest[:: HARMLESS_WORDS // 2 // (LANDMARKS // 8)]
             harmless = list(dict.fromkeys(harmless + hardest))
     return model
 
 
-def train(texts: list[str], labels: list[int]) -> Model | None:
-    """A model from texts labelled 1 (toxic) or 0."""
+def standing_out(texts: list[set[str]], labels: list[int]) -> dict[str, bool]:
+    """What toxic texts hold so much more often than others that chance doesn't explain any
+    of it, and whether hardly any others hold it."""
     counts = (Counter(), Counter())
-    for text, label in zip(texts, labels, strict=True):
-        counts[label].update({(BEGIN + w.strip(PUNCTUATION))[:WORD] for w in split_words(text)})
-    toxic_texts = sum(labels)
-    share = toxic_texts / max(1, len(labels) - toxic_texts)
+    for own, label in zip(texts, labels, strict=True):
+        counts[label].update(own)
+    share = sum(labels) / len(labels)
+    bar = np.log(len(counts[0].keys() | counts[1].keys()) + 1)
+
+    def surprise(toxic: int, clean: int) -> float:
+        n = toxic + clean
+        return toxic * np.log(toxic / n / share) + (clean * np.log(clean / n / (1 - share)) if clean else 0)
 
-    def stands_out(word: str) -> float:
-        expected = share * counts[0][word] + 0.5
-        return (counts[1][word] - expected) / expected ** 0.5
+    return {s: counts[0][s] <= HARDLY_ANY * n for s, n in counts[1].items()
+            if n > 3 and n > share * (n + counts[0][s]) and surprise(n, counts[0][s]) > bar}
 
-    toxic = sorted((w for w in counts[1] if w != BEGIN and counts[1][w] > 3 and stands_out(w) > STANDS_OUT),
-                   key=lambda w: (-stands_out(w), w))
+
+def train(texts: list[str], labels: list[int], sizes: dict[int, int] | None = None) -> Model | None:
+    """A model from texts labelled 1 (toxic) or 0. ``sizes`` says how many texts there
+    are of each label, if ``texts`` are a sample."""
+    by_label = [[t for t, y in zip(texts, labels, strict=True) if y == label] for label in (0, 1)]
+    by_label = [[own[i] for i in without_near_copies(own)] for own in by_label]
+    if not all(by_label):
+        return None
+    texts, labels = by_label[0] + by_label[1], [0] * len(by_label[0]) + [1] * len(by_label[1])
+    words_of = [{part for w in split_words(text) for part in word_parts(w)} - {BEGIN} for text in texts]
+    counts = (Counter(), Counter())
+    for own, label in zip(words_of, labels, strict=True):
+        counts[label].update(own)
+    strings_of = {w: _strings(w) for w in counts[0].keys() | counts[1].keys()}
+    marks = standing_out([set().union(*(strings_of[w] for w in own)) for own in words_of], labels)
+    short = standing_out([{w for w in own if len(w) <= len(BEGIN) + WHOLE} for own in words_of], labels)
+    toxic = sorted((w for w, n in counts[1].items() if w in short or (n > counts[0][w] and not marks.keys().isdisjoint(strings_of[w]))),
+                   key=lambda w: (-counts[1][w], w))[:TOXIC_WORDS]
     if not toxic or not counts[0]:
         return None
-    whole = frozenset(w for w in toxic if len(w) <= len(BEGIN) + WHOLE)
-    toxic = [w for w in toxic if w not in whole]
-    model = _word_model(toxic, counts, stands_out) if toxic else Model(np.zeros(PLACES, np.float32), -1.0)
-    model.whole = whole
+    clean = sorted((w for w in counts[0] if len(w) > 3 and marks.keys().isdisjoint(strings_of[w])), key=lambda w: (-counts[0][w], w))
+    toxic = [w for w in toxic if w not in short]
+    model = _word_model(toxic, clean, counts) if toxic and clean else Model(np.zeros(PLACES, np.float32), -1.0)
+    model.certain = frozenset(s for s, only in (marks | short).items() if only)
     cuts, y = [c / 10 for c in range(12)], np.array(labels, float)
-    words, *toxic_words = np.concatenate([model.counts(own, cuts) for own in _grouped(texts)]).T
+    of_label = np.array([(sizes or {}).get(label, len(own)) / len(own) for label, own in enumerate(by_label)])
+    weights = of_label[labels] / of_label[labels].mean()
+    words, certain, *toxic_words = np.concatenate([model.counts(own, cuts) for own in _grouped(texts)]).T
     fits = []
     for cut, found in zip(cuts, toxic_words, strict=True):
-        x = _text_features(words, found)
-        w = _logistic(x, y)
+        x = _text_features(words, certain, found)
+        w = _logistic(x, y, weights)
         p = _probability(x, w)
-        fits.append((-np.log(np.where(y == 1, p, 1 - p)).sum(), cut, w))
+        fits.append((-(weights * np.log(np.where(y == 1, p, 1 - p))).sum(), cut, w))
     _, model.cut, model.text = min(fits, key=lambda f: f[:2])
     return model
 
@@ -266,10 +322,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("label"))
-    # The sample is a few thousand rows.
-    sample = (rows.join(F.broadcast(draw(known, SAMPLE)), "id")
-              .where((~F.col("held_out")) & (F.char_length("text") <= SAMPLE_POINTS)).select("text", "label").collect())
-    model = train(*map(list, zip(*sorted(sample), strict=True))) if sample else None
+    labelled = (rows.where((~F.col("held_out")) & (F.char_length("text") <= SAMPLE_POINTS)).join(known, "id")
+                .withColumn("digest", F.xxhash64("text")))
+    sizes = {r.label: r["count"] for r in labelled.select("label", "digest").distinct().groupBy("label").count().collect()}
+    model = None
+    if len(sizes) == 2:
+        share = F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, SAMPLE / n))))
+        drawn = F.pmod("digest", F.lit(1 << 30)) < F.element_at(share, F.col("label")) * (1 << 30)
+        sample = labelled.where(drawn).select("text", "label").distinct().collect()
+        model = train(*map(list, zip(*sorted(sample), strict=True)), sizes) if sample else None
 
     def predict(batches):
         for batch in batches:

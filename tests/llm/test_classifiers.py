@@ -114,3 +114,36 @@ def test_toxicity_learns_short_insults(insults):
     model = toxicity.train(texts, [int(i % 4 == 0) for i in range(400)])
     found = model.scores(["the water of people and Vub, with the house", "the zq of water", "the water of vubs and house", ""])
     assert list(found >= 0.5) == [True, True, False, False]
+
+
+def test_toxicity_is_the_same_with_repeated_texts_and_learns_rare_forms(spark):
+    # Every made-up insult begins alike and ends differently.
+    rng = random.Random(15)
+    texts = [prose(rng, ENGLISH, 40) + (f" snurg{prose(rng, ENGLISH, 1)}" if i % 4 == 0 else "") for i in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "id long, toxic int")
+    found = []
+    for copies in (1, 5):
+        repeated = rows.crossJoin(spark.range(copies).select(F.col("id").alias("copy")))
+        docs = repeated.select((F.col("id") + 1000 * F.col("copy")).alias("doc_id"), "text")
+        known = labels.crossJoin(spark.range(copies).select(F.col("id").alias("copy")))
+        known = known.select((F.col("id") + 1000 * F.col("copy")).alias("doc_id"), "toxic")
+        scores = toxicity.score_toxicity(docs, known, F.pmod("doc_id", F.lit(1000)) % 5 == 0)
+        found.append({r.doc_id: r.score for r in scores.where("doc_id < 1000").collect()})
+    assert found[0] == pytest.approx(found[1])
+    assert all((found[0][i] >= 0.5) == (i % 4 == 0) for i in range(0, 600, 5))
+
+
+def test_registered_toxicity_uses_no_held_out_labels(spark, tmp_path):
+    rng = random.Random(16)
+    rows = [(i, prose(rng, ENGLISH, 40) + (" grumblehead" if i % 3 == 0 else "")) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    found = []
+    for name, own in (("right", labels), ("other", labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))))):
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        own.write.parquet(str(tmp_path / name / "labels.parquet"))
+        found.append(sorted(toxicity.documents_toxicity(spark, str(tmp_path / name)).collect()))
+    assert found[0] == found[1]
+    assert all(r.predicted == (r.doc_id % 3 == 0) for r in found[0])
