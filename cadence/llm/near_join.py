@@ -44,6 +44,10 @@ CELL_SHINGLES = 1 << 20
 REGION_SETS = 256
 PIVOTS = 8
 TOKENS_AT_ONCE = 8192
+#: Sets of a region that are compared with as many others at once.
+SETS_AT_ONCE = 2048
+#: Digests of sets that a task remembers.
+REMEMBERED = 1 << 20
 #: Shingles that a task counts together.
 COUNTED_AT_ONCE = 4 << 20
 #: No more shingles than this count as common.
@@ -158,12 +162,22 @@ def common_shingles(documents: DataFrame, k: int) -> np.ndarray:
 
 def _features(k: int, percent: int, common: np.ndarray):
     def features(batches):
+        # Of equal sets, a task passes on the classes of one.
+        seen: set[bytes] = set()
         for batch in batches:
             sets = [shingle_set(text, k) for text in byte_strings(batch.column(1))]
-            classes = [class_hashes(s, percent, common) if len(s) else np.empty(0, np.int64) for s in sets]
+            keys = [xxh3_128_digest(s.tobytes()) for s in sets]
+            classes = []
+            for doc_id, own, key in zip(batch.column(0).to_pylist(), sets, keys, strict=True):
+                new = len(own) and doc_id is not None and key not in seen
+                classes.append(class_hashes(own, percent, common) if new else np.empty(0, np.int64))
+                if new:
+                    seen.add(key)
+            if len(seen) > REMEMBERED:
+                seen.clear()
             ends = np.cumsum([0, *map(len, classes)], dtype=np.int32)
             yield batch_of(FEATURES_SCHEMA, [
-                batch.column(0), [len(s) for s in sets], [xxh3_128_digest(s.tobytes()) for s in sets],
+                batch.column(0), [len(s) for s in sets], keys,
                 pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *classes]))])
 
     return features
@@ -215,7 +229,8 @@ def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     def join(rows: np.ndarray) -> None:
         if len(rows) > REGION_SETS:
             pivots = rows[:: len(rows) // PIVOTS][:PIVOTS]
-            both = _intersections([sets[i] for i in rows], [sets[i] for i in pivots])
+            both = np.concatenate([_intersections([sets[i] for i in rows[at:at + SETS_AT_ONCE]], [sets[i] for i in pivots])
+                                   for at in range(0, len(rows), SETS_AT_ONCE)])
             distance = 1 - both / (n[rows, None] + n[pivots] - both)
             near = distance <= distance.min(axis=1, keepdims=True) + 2 * (1 - percent / 100) + 1e-5
             own = distance.argmin(axis=1)
@@ -225,15 +240,17 @@ def region_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
                 for region in regions:
                     join(region)
                 return
-        for at in range(0, len(rows), 2048):
-            left = rows[at:at + 2048]
-            both = _intersections([sets[i] for i in left], [sets[i] for i in rows[at:]]).astype(np.int64)
-            linked = 100 * both >= percent * (n[left, None] + n[rows[at:]] - both)
-            for i, j in zip(*np.nonzero(np.triu(linked, 1)), strict=True):
-                a, b = top(int(left[i])), top(int(rows[at + j]))
-                if a != b:
-                    parent[a] = b
-                    links.append((int(left[i]), int(rows[at + j])))
+        for at in range(0, len(rows), SETS_AT_ONCE):
+            left = rows[at:at + SETS_AT_ONCE]
+            for to in range(at, len(rows), SETS_AT_ONCE):
+                right = rows[to:to + SETS_AT_ONCE]
+                both = _intersections([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
+                linked = 100 * both >= percent * (n[left, None] + n[right] - both)
+                for i, j in zip(*np.nonzero(np.triu(linked, 1) if at == to else linked), strict=True):
+                    a, b = top(int(left[i])), top(int(right[j]))
+                    if a != b:
+                        parent[a] = b
+                        links.append((int(left[i]), int(right[j])))
 
     join(np.arange(len(sets)))
     return links
@@ -243,7 +260,10 @@ def _links(documents: DataFrame, blocks: DataFrame, k: int, percent: int) -> Dat
     """Links ``(a, b)`` within the blocks ``(node, n_shingles, component)``."""
     cells = blocks.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("cells"))
-    sized = blocks.select("node", "component").join(cells, "component")
+    # Once it is written, Spark knows its size, and shuffles the texts only if it is large.
+    path = scratch_path(documents.sparkSession, "sized-blocks")
+    blocks.select("node", "component").join(cells, "component").write.parquet(path)
+    sized = documents.sparkSession.read.schema("component bigint, node bigint, cells int").parquet(path)
     texts = documents.join(sized, documents["doc_id"] == sized["node"]).select("component", "cells", "doc_id", "text")
 
     def sets(batches):
@@ -279,14 +299,14 @@ def near_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
 
     filled = features.where("n_shingles > 0 and doc_id is not null")
     sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    distinct = (filled.where(F.size("classes") > 0).groupBy("set_key")
-                .agg(F.min(F.struct("doc_id", "n_shingles", "classes")).alias("of")).select("of.*"))
-    agreements = (distinct.select(F.explode("classes").alias("class"), "doc_id")
+    agreements = (filled.select(F.explode("classes").alias("class"), "doc_id")
                   .repartition("class").sortWithinPartitions("class", "doc_id")
                   .mapInArrow(_agreements, "a bigint, b bigint"))
     found = components(agreements)
     nodes = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
-    blocks = nodes.join(features.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    # Equal sets are in the same block; the one with the smallest id stands for them.
+    blocks = (nodes.join(filled.select(F.col("doc_id").alias("node"), "n_shingles", "set_key"), "node")
+              .join(sets, "set_key").select(F.col("first_id").alias("node"), "n_shingles", "component").distinct())
     linked = components(_links(documents, blocks, k, percent))
 
     firsts = sets.join(linked, sets["first_id"] == linked["node"], "left").select(
