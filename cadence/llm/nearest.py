@@ -8,8 +8,9 @@ double precision on the original vectors, and pushed on a heap for each query.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part.
 Vectors are only compared with vectors of the same length. Ties go to the smaller
-id. A query is not its own neighbour: rows with its id are left out. Other columns
-are not read. Without queries or candidates the result is empty.
+id. A query is not its own neighbour: rows with its id are left out. Of query rows with
+the same id, the smallest vector is searched. Candidates with the same id are separate
+neighbours. Other columns are not read. Without queries or candidates the result is empty.
 """
 
 from __future__ import annotations
@@ -113,7 +114,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other))
 
     keys = ("dimensions", "query_block", "candidate_block")
-    queries = dealt(usable.where("is_query"), "query_block", query_blocks, "candidate_block", candidate_blocks)
+    searched = usable.where("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = dealt(searched, "query_block", query_blocks, "candidate_block", candidate_blocks)
     candidates = dealt(usable, "candidate_block", candidate_blocks, "query_block", query_blocks)
 
     def tile(left: pa.Table, right: pa.Table) -> pa.Table:

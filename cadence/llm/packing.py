@@ -66,7 +66,7 @@ class WordIds(dict):
         whole = any(token in lower for token in self.added)
         if "\n" in chunk:
             ids = b"".join(map(self.__getitem__, chunk.split("\n")))
-        elif not whole and len(word) < len(chunk) and word[-1:].isalpha():
+        elif not whole and len(word) < len(chunk) and word[-1:].lower()[-1:].isalpha():
             ids = self[word] + self[chunk[len(word):]]
         else:
             if not whole and chunk.isalpha() and max(chunk) <= "\xff":

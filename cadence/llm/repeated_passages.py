@@ -17,9 +17,8 @@ overlap freely, never cross documents, and are judged on the input.
 
 Hashes only choose what is sorted, but for an anchor with more surroundings than a task
 sorts at once: its later ones are compared with 64-bit hashes of the earlier. A null text counts as
-empty. A null id counts as the largest. Rows with the same id count as copies of one
-document: a string is not earlier than the same one at the same place. Other columns
-are not read.
+empty. A null id counts as the largest. Rows with the same id are separate documents, in the
+order of their texts. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -32,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.arrow import batch_of, byte_strings
+from cadence.llm.sharding import number_rows
 from cadence.llm.suffix_order import string_numbers
 from cadence.sources.tables import read_table
 
@@ -243,7 +243,7 @@ def _cut(batches):
                     kept.append(text[end:start])
                 end = max(end, start + count + LENGTH - 1)
             rest = b"".join([*kept, text[end:]])
-            out.append((None if doc_id == NO_ID else doc_id, len(text), len(text) - len(rest), spans, rest))
+            out.append((doc_id, len(text), len(text) - len(rest), spans, rest))
         if out:
             yield batch_of(RESULT_SCHEMA, list(zip(*out, strict=True)))
 
@@ -252,15 +252,18 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and
     ``kept`` (the remaining bytes) for each row of ``docs``."""
     documents = docs.select(F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("id"),
-                            docs[text_col].cast("string").alias("text"))
-    repeated = (documents.mapInArrow(_anchors, STRINGS_DDL).repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_repeated, STRINGS_DDL)
+                            docs[text_col].cast("string").alias("text"), docs[id_col].cast("long").alias("doc_id"))
+    if not documents.groupBy("id").count().where("count > 1").isEmpty():
+        # Repeated ids can't tell texts apart; numbers in the same order can.
+        documents = number_rows(documents, ["id", "text"], "number").select(F.col("number").alias("id"), "text", "doc_id")
+    repeated = (documents.select("id", "text").mapInArrow(_anchors, STRINGS_DDL)
+                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated, STRINGS_DDL)
                 .groupBy("id").agg(F.collect_list(F.struct("anchor", "strings")).alias("found")))
-    marked = (documents.join(repeated, "id").mapInArrow(_surroundings, SURROUNDINGS_DDL)
+    marked = (documents.join(repeated, "id").select("id", "text", "found").mapInArrow(_surroundings, SURROUNDINGS_DDL)
               .repartition("anchor").sortWithinPartitions("anchor", "id", "strings")
               .mapInArrow(_seen_before, "id bigint, strings bigint")
               .groupBy("id").agg(F.collect_list("strings").alias("marked")))
-    return documents.join(marked, "id", "left").mapInArrow(_cut, RESULT_DDL)
+    return documents.join(marked, "id", "left").select("doc_id", "text", "marked").mapInArrow(_cut, RESULT_DDL)
 
 
 def documents_repeated_passages(spark: SparkSession, tables_root: str) -> DataFrame:

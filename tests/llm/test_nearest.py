@@ -34,3 +34,13 @@ def test_equals_brute_force(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert nearest(df, df["vec_id"] % 50 == 0).count() == 0
+
+
+def test_repeated_query_rows_are_searched_once(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    twice = df.unionByName(df.where("vec_id = 50"))
+    once = [sorted(nearest(d, d["vec_id"] == 50, k=5).collect()) for d in (df, twice)]
+    assert once[0] == once[1]
+    assert len(once[0]) == 5

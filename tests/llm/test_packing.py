@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from cadence.llm import packing
 
 # Made-up texts with white space, accents, apostrophes, digits and punctuation runs.
-TEXTS = [None, "", " ", "A b, c.  It's 123!!,,. x́e ÉtÉ ΣΣ.", "tab\tand\nline    end,", "word. " * 700,
+TEXTS = [None, "", " ", "EVİ. İ, İ.İ! evi̇.", "A b, c.  It's 123!!,,. x́e ÉtÉ ΣΣ.", "tab\tand\nline    end,", "word. " * 700,
          "ẞ.", "a..b,c ,. ,", "it's' don't. A'll' ÀÉß!? x\ny.\n\nz_ 'S 's' ª²½ µm é1! e\u0301. e\u0301", "x" * 5000,
          "<|endoftext|>", "end.<|endoftext|> <|startoftext|>A b <|endoftext|>, <|ENDOFTEXT|>\nc<|endoftext|>\n<|endoftext|>!? |>"]
 

@@ -65,3 +65,17 @@ def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "y" * 100, ""), (5, "y" * 100, "")], SCHEMA)
     assert {r.doc_id: r.n_removed for r in passages.cut_repeated_passages(docs).collect()} == {5: 0, None: 100}
     assert passages.cut_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_repeated_and_null_ids_are_separate_documents(spark):
+    rng = random.Random(9)
+    def prose(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(150)
+    rows = [(1, prose(400) + passage, ""), (1, "short", ""), (1, passage, ""), (2, prose(200), ""), (None, prose(300), ""),
+            (None, passage + prose(80), ""), (None, prose(500), ""), (7, None, ""), (7, passage, "")]
+    got = passages.cut_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    ordered = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
+    expected = brute_force([(i, text, "") for i, (_, text, _) in enumerate(ordered)])
+    assert (sorted((str(r.doc_id), *tuple(r)[1:4], bytes(r.kept)) for r in got)
+            == sorted((str(ordered[e[0]][0]), *e[1:]) for e in expected))
