@@ -56,7 +56,8 @@ def delivery_outbox(manifest: DataFrame, routes: DataFrame, brand: str,
     start_time, end_time``. Templates may use ``{brand}``, ``{date_today}``
     (MMddyyyy), ``{month_year}``, ``{date_time}`` (``yyyy-MM-dd @ HH:mm`` and
     AM/PM), ``{start_time}`` and ``{end_time}``. Recipients are joined with
-    commas; a NULL list stays NULL.
+    commas; a NULL list stays NULL. With ``output_root``, each message names the folder of
+    its run, and of its ``attempt`` if the manifest has that column.
     """
     route_cols = routes.select("report_type", "schedule_type", "recipients",
                                "subject_template", "body_template", F.lit(True).alias("_routed"))
@@ -71,10 +72,9 @@ def delivery_outbox(manifest: DataFrame, routes: DataFrame, brand: str,
     }
     extra = []
     if output_root is not None:
-        extra.append(F.concat(F.lit(output_root.rstrip("/") + "/report_type="), F.col("report_type"),
-                              F.lit("/schedule_type="), F.col("schedule_type"),
-                              F.lit("/as_of_date="), F.col("as_of_date").cast("string"))
-                     .alias("output_path"))
+        keys = [c for c in (*RUN_KEY, "attempt") if c in manifest.columns]
+        parts = [x for key in keys for x in (F.lit(f"/{key}="), F.col(key).cast("string"))]
+        extra.append(F.concat(F.lit(output_root.rstrip("/")), *parts).alias("output_path"))
     manifest_cols = [c for c in manifest.columns if c not in ("report_type", "schedule_type")]
     return joined.select(
         "report_type", "schedule_type", *manifest_cols,

@@ -5,8 +5,11 @@ Every job takes the session and the folder holding the tables
 :func:`cadence.session.output_root`):
 
 * ``runs/report_type=<r>/schedule_type=<s>/as_of_date=<d>/`` -- report rows;
-* ``manifest/`` -- one row per run: window, output name, record count;
-* ``outbox/`` -- one delivery message per run, or an unrouted row.
+* ``manifest/`` -- one row per attempt at a run: window, output name, record count;
+* ``outbox/`` -- one delivery message per attempt at a run, or an unrouted row.
+
+All three are only appended to, and the last attempt at a run counts (see
+:mod:`cadence.plans.outputs`), so jobs that overlap lose nothing.
 
 A job without an as-of date runs for today's US/Central date, as the
 scheduler would; an explicit date reruns a past day. Reruns replace only their
@@ -128,34 +131,31 @@ def store_runs(spark: SparkSession, rows: DataFrame, report_type: str, runs: Dat
     run_keys = [(r.schedule_type, r.as_of_date) for r in
                 runs.select("schedule_type", "as_of_date").collect()]
     folder = runs_dir(root, fmt)
-    written = outputs.write_runs(rows, folder, report_type, run_keys, fmt)
+    attempt = outputs.new_attempt()
+    written = outputs.write_runs(rows, folder, report_type, run_keys, fmt, attempt)
     counts = spark.createDataFrame(
         [(s, _date(d), n) for (s, d), n in written.items()],
         "schedule_type string, as_of_date date, records bigint")
-    manifest = bookkeeping.run_manifest(runs, counts, report_type, brand)
-    stamp = wall_literal(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
-    manifest = manifest.withColumn("run_ts", stamp)
-    # Materialize the manifest rows once, so the manifest and outbox tables
-    # below do not recompute them.
-    ensure_checkpoint_dir(spark)
-    manifest = manifest.checkpoint()
-    pairs = sorted({(report_type, str(s)) for s, _ in run_keys})
-    outputs.upsert_runs_table(manifest, f"{root}/manifest", MANIFEST_SCHEMA, pairs)
-    if routes is not None:
-        outbox = bookkeeping.delivery_outbox(manifest, routes, brand, folder)
-        outputs.upsert_runs_table(outbox, f"{root}/outbox", outbox_schema(outbox), pairs)
-    return manifest
+    return record_runs(spark, runs, counts, report_type, root, brand, run_ts, attempt, folder, routes)
 
 
-def outbox_schema(outbox: DataFrame) -> T.StructType:
-    """Outbox schema with the run columns last, as the table stores them."""
-    fields = [f for f in outbox.schema.fields if f.name not in ("report_type", "schedule_type", "as_of_date")]
-    run = {f.name: f for f in outbox.schema.fields}
-    return T.StructType(fields + [run["as_of_date"], run["report_type"], run["schedule_type"]])
+def record_runs(spark: SparkSession, runs: DataFrame, counts: DataFrame, report_type: str, root: str, brand: str,
+                run_ts: _dt.datetime | None, attempt: str, folder: str, routes: DataFrame | None) -> DataFrame:
+    """Append the manifest rows (and, with ``routes``, the outbox rows) of stored runs.
+    Returns the manifest rows."""
+    stamp = wall_literal(run_ts) if run_ts is not None else F.lit(None).cast("timestamp_ntz")
+    manifest = bookkeeping.run_manifest(runs, counts, report_type, brand).withColumn("run_ts", stamp)
+    outputs.append_rows(manifest, f"{root}/manifest", MANIFEST_SCHEMA, attempt)
+    recorded = outputs.all_rows(spark, f"{root}/manifest", MANIFEST_SCHEMA).where(F.col("attempt") == attempt)
+    if routes is not None:
+        outbox = bookkeeping.delivery_outbox(recorded, routes, brand, folder).drop("attempt")
+        outputs.append_rows(outbox, f"{root}/outbox", outbox.schema, attempt)
+    return recorded.drop("attempt")
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return outputs.read_table_at(spark, f"{resolve_root(spark, root)}/manifest", MANIFEST_SCHEMA)
+    """The manifest row of each run's last attempt."""
+    return outputs.newest_rows(spark, f"{resolve_root(spark, root)}/manifest", MANIFEST_SCHEMA).drop("attempt")
 
 
 def run_report(spark: SparkSession, tables_root: str, report_type: str, schedule: str, as_of=None, *,

@@ -1,12 +1,16 @@
 """Storing report runs.
 
 Each run's rows live under
-``<root>/report_type=<r>/schedule_type=<s>/as_of_date=<d>/``, in Parquet or in
-CSV with a header. Writing many runs is one Spark job with dynamic partition
-overwrite, rebalanced on the run columns so each run gets few files, so a rerun replaces exactly its own partitions and leaves every
-other run alone. A run with no rows writes no partition in that job; its
-partition is then overwritten on its own with an empty file, so that an empty
-rerun still replaces the old rows.
+``<root>/report_type=<r>/schedule_type=<s>/as_of_date=<d>/attempt=<a>/``, in Parquet or in
+CSV with a header. Nothing stored is ever changed: a rerun writes a new attempt, and the
+last attempt recorded for a run is the one in place. Writing many runs is one Spark job,
+rebalanced on the run columns so that each run gets few files.
+
+An attempt is recorded in ``<root>/log`` once all its rows are stored, runs without rows
+included. Readers follow the log, so they see whole runs only, and an empty rerun replaces
+the old rows. Two jobs may store the same runs at the same time: both attempts are kept, and
+the later one counts. Bookkeeping tables (manifest, outbox) are appended to in the same way.
+The files of replaced attempts stay until you delete them.
 
 CSV is written so it reads back losslessly: NULL is ``\\N`` (distinct from the
 empty string, which is quoted), quotes are escaped by doubling, leading and
@@ -17,14 +21,25 @@ that the text ``\\N`` isn't taken for NULL.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import time
+import uuid
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PARTITION_COLUMNS = ("report_type", "schedule_type", "as_of_date")
+from cadence.operators.reports import to_date_value
+
+RUN_COLUMNS = ("report_type", "schedule_type", "as_of_date")
+PARTITION_COLUMNS = (*RUN_COLUMNS, "attempt")
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("report_type", T.StringType()),
+    T.StructField("schedule_type", T.StringType()),
+    T.StructField("as_of_date", T.DateType()),
+    T.StructField("records", T.LongType()),
+])
 
 CSV_OPTIONS = {
     "header": "true",
@@ -49,11 +64,6 @@ def _check_format(fmt: str) -> str:
     return fmt
 
 
-def run_path(root: str, report_type: str, schedule_type: str, as_of_date) -> str:
-    return (f"{root.rstrip('/')}/report_type={report_type}/schedule_type={schedule_type}"
-            f"/as_of_date={as_of_date}")
-
-
 def _with_texts(df: DataFrame, change) -> DataFrame:
     """``df`` with its text columns changed, except those that name the run."""
     return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema
@@ -69,49 +79,87 @@ def _writer(df: DataFrame, fmt: str):
     return writer
 
 
-def write_runs(rows: DataFrame, root: str, report_type: str, runs, fmt: str = "parquet") -> dict:
+def new_attempt() -> str:
+    """A unique name for one job's output; later ones sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _partitioned(writer, columns):
+    """Partitions of the same table can be written by several jobs at once: with dynamic
+    overwrite each job has a staging folder of its own."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+
+
+def _load(reader, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_rows(rows: DataFrame, path: str, schema: T.StructType, attempt: str) -> None:
+    """Add a job's rows to a bookkeeping table. They are one small file, however many runs
+    there are, which appears at once."""
+    rows = rows.select(*schema.fieldNames(), F.lit(attempt).alias("attempt")).coalesce(1)
+    _partitioned(rows.write.format("parquet"), ["attempt"]).save(path)
+
+
+def all_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row of a bookkeeping table, with its ``attempt``."""
+    schema = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+    return _load(spark.read.format("parquet").schema(schema), path) or spark.createDataFrame([], schema)
+
+
+def newest_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The row of each run's last attempt, with its ``attempt``."""
+    rows = all_rows(spark, path, schema)
+    newest = F.max_by(F.struct(*rows.columns), "attempt").alias("newest")
+    return rows.groupBy(*RUN_COLUMNS).agg(newest).select("newest.*")
+
+
+def write_runs(rows: DataFrame, root: str, report_type: str, runs, fmt: str = "parquet",
+               attempt: str | None = None) -> dict:
     """Write the rows of ``runs`` for one report, replacing those runs only.
 
     ``rows`` has ``schedule_type, as_of_date`` and the report columns.
     ``runs`` lists every ``(schedule_type, as_of_date)`` being (re)written,
-    including runs with no rows. The rows are computed once: they are
-    persisted, counted per run (one small row per run) and written from the
-    persisted copy. Returns ``{(schedule_type, as_of_date text): rows}`` for
-    the runs that received rows.
+    including runs with no rows. The rows are computed and written once; what was
+    written is counted per run (one small row per run). Returns
+    ``{(schedule_type, as_of_date text): rows}`` for the runs that received rows.
     """
     _check_format(fmt)
+    spark = rows.sparkSession
+    attempt = attempt or new_attempt()
     # Rebalancing on the run columns gathers each run's rows into few tasks
     # (few files per run) while adaptive execution still splits a large run.
-    data = (rows.select(F.lit(report_type).alias("report_type"), *rows.columns)
-            .hint("rebalance", "schedule_type", "as_of_date")
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        counts = {(r[0], str(r[1])): r[2] for r in
-                  data.groupBy("schedule_type", "as_of_date").count().collect()}
-        (_writer(data, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS).save(root))
-    finally:
-        data.unpersist()
-    empty = sorted({(str(s), str(d)) for s, d in runs} - set(counts))
-    value_schema = rows.drop("schedule_type", "as_of_date").schema
-    _overwrite_empty_runs(rows.sparkSession, root, report_type, empty, value_schema, fmt)
+    data = (rows.select(F.lit(report_type).alias("report_type"), F.lit(attempt).alias("attempt"), *rows.columns)
+            .hint("rebalance", "schedule_type", "as_of_date"))
+    _partitioned(_writer(data, fmt), PARTITION_COLUMNS).save(root)
+    written = _load(_reader(spark, root, data.drop(*PARTITION_COLUMNS).schema, fmt),
+                    f"{root}/report_type={report_type}/schedule_type=*/as_of_date=*/attempt={attempt}")
+    counts = {} if written is None else {
+        (r.schedule_type, str(r.as_of_date)): r["count"]
+        for r in written.groupBy("schedule_type", "as_of_date").count().collect()}
+    log = [(report_type, str(s), to_date_value(d), counts.get((str(s), str(d)), 0)) for s, d in runs]
+    append_rows(spark.createDataFrame(log, LOG_SCHEMA), f"{root}/log", LOG_SCHEMA, attempt)
     return counts
 
 
-def _overwrite_empty_runs(spark: SparkSession, root: str, report_type: str, empty, value_schema,
-                          fmt: str) -> None:
-    """Replace each run that got no rows with an empty file of the report's
-    schema. The runs are independent Spark jobs, submitted concurrently."""
-    if not empty:
-        return
-    none = spark.createDataFrame([], value_schema).coalesce(1)
+def _stored_schema(value_schema: T.StructType) -> T.StructType:
+    return T.StructType([
+        *value_schema.fields,
+        T.StructField("schedule_type", T.StringType()),
+        T.StructField("as_of_date", T.DateType()),
+        T.StructField("attempt", T.StringType()),
+    ])
 
-    def clear(run):
-        schedule_type, as_of_date = run
-        _writer(none, fmt).mode("overwrite").save(run_path(root, report_type, schedule_type, as_of_date))
 
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(clear, empty))
+def _reader(spark: SparkSession, root: str, value_schema: T.StructType, fmt: str):
+    reader = spark.read.format(fmt).schema(_stored_schema(value_schema)).option("basePath", root)
+    return reader.options(**CSV_OPTIONS) if fmt == "csv" else reader
 
 
 def read_runs(spark: SparkSession, root: str, report_type: str, value_schema: T.StructType,
@@ -122,70 +170,13 @@ def read_runs(spark: SparkSession, root: str, report_type: str, value_schema: T.
     partitions.
     """
     _check_format(fmt)
-    schema = T.StructType(list(value_schema.fields) + [
-        T.StructField("schedule_type", T.StringType()),
-        T.StructField("as_of_date", T.DateType()),
-    ])
-    path = f"{root.rstrip('/')}/report_type={report_type}"
-    reader = spark.read.format(fmt).schema(schema).option("basePath", path)
+    rows = _load(_reader(spark, root, value_schema, fmt), f"{root.rstrip('/')}/report_type={report_type}")
+    columns = [*value_schema.fieldNames(), "schedule_type", "as_of_date"]
+    if rows is None:  # nothing written yet for this report
+        return spark.createDataFrame([], _stored_schema(value_schema)).select(*columns)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
-    try:
-        rows = reader.load(path)
-        if fmt == "csv":
-            rows = _with_texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
-        return rows
-    except Exception as exc:  # nothing written yet for this report
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-BOOKKEEPING_PARTITIONS = ("report_type", "schedule_type")
-
-
-def upsert_runs_table(df: DataFrame, path: str, schema: T.StructType, pairs=None) -> None:
-    """Upsert bookkeeping rows (manifest, outbox) keyed by run.
-
-    The table is partitioned by report and schedule, so it holds one small
-    file per pair however many runs it records. Only the pairs present in
-    ``df`` are read; their rows for other as-of dates are kept, the rows of
-    the runs in ``df`` replaced. The merged rows are checkpointed to the
-    shared checkpoint folder before they overwrite the partitions they were
-    read from. The table grows with the calendar, not with the data.
-    ``pairs`` lists the (report, schedule) pairs of ``df`` when the caller
-    already knows them, which saves a job.
-    """
-    from cadence.session import ensure_checkpoint_dir
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    new = df.select(*[f.name for f in schema.fields])
-    if pairs is None:
-        pairs = [tuple(r) for r in new.select(*BOOKKEEPING_PARTITIONS).distinct().collect()]
-    try:
-        old = spark.read.schema(schema).parquet(path)
-        in_pairs = None
-        for report_type, schedule_type in pairs:
-            cond = (F.col("report_type") == report_type) & (F.col("schedule_type") == schedule_type)
-            in_pairs = cond if in_pairs is None else in_pairs | cond
-        old = old.where(in_pairs) if in_pairs is not None else old.limit(0)
-        kept = old.join(new.select(*RUN_COLUMNS), list(RUN_COLUMNS), "left_anti")
-        merged = kept.unionByName(new)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        merged = new
-    merged = merged.repartition(*BOOKKEEPING_PARTITIONS).checkpoint()
-    (merged.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*BOOKKEEPING_PARTITIONS).save(path))
-
-
-RUN_COLUMNS = ("report_type", "schedule_type", "as_of_date")
-
-
-def read_table_at(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read.format("parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+        rows = _with_texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+    # One row per run: it grows with the calendar, not with the data.
+    in_place = (newest_rows(spark, f"{root}/log", LOG_SCHEMA).where(F.col("report_type") == report_type)
+                .select("schedule_type", "as_of_date", "attempt"))
+    return rows.join(F.broadcast(in_place), ["schedule_type", "as_of_date", "attempt"], "left_semi").select(*columns)

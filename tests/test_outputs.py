@@ -101,8 +101,10 @@ def test_restart_finishes_like_one_run(spark, sf, out_root):
     again = jobs.backfill_restart(spark, sf, first, last, jobs.read_manifest(spark, partial_root),
                                   output_root=partial_root).collect()
     assert_same_rows(again, key)
-    rows_whole = spark.read.parquet(f"{out_root}/whole/runs/report_type=payment").collect()
-    rows_partial = spark.read.parquet(f"{partial_root}/runs/report_type=payment").collect()
+    rows_whole, rows_partial = (
+        outputs.read_runs(spark, jobs.runs_dir(root), "payment", jobs.REPORT_SCHEMAS["payment"]).collect()
+        for root in (f"{out_root}/whole", partial_root))
+    assert len(rows_whole) > 0
     assert_same_rows(rows_partial, rows_whole)
 
 

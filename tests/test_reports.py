@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.periods import window_for
 from cadence.operators import reports as rp
-from cadence.plans import jobs
+from cadence.plans import jobs, outputs
 from cadence.plans.sql_reports import bind_markers, named_report_sql, sql_report, template_text
 from cadence.sources.tables import read_table, register_tables
 from conftest import assert_same_rows
@@ -50,13 +50,17 @@ def test_report_run_writes_manifest_and_outbox(spark, sf, out_root):
     assert "2022-05-13 17:00:00 to 2022-05-14 16:59:59" in outbox[0].body
 
 
-def test_empty_rerun_replaces_run(spark, sf, out_root):
-    jobs.payment_daily_report(spark, sf, "2022-03-15", output_root=out_root)
-    stored = jobs.runs_dir(out_root)
-    assert spark.read.parquet(f"{stored}/report_type=payment").count() > 0
-    # A run on a day far outside the data has no rows and must not disturb others.
-    assert jobs.payment_daily_report(spark, sf, "2030-01-01", output_root=out_root).count() == 0
-    assert spark.read.parquet(f"{stored}/report_type=payment/schedule_type=daily/as_of_date=2022-03-15").count() > 0
+def test_empty_rerun_replaces_run(spark, sf, out_root, tmp_path):
+    for day in ("2022-03-14", "2022-03-15"):
+        assert jobs.payment_daily_report(spark, sf, day, output_root=out_root).count() > 0
+    # The same date again, over tables whose payments are gone.
+    read_table(spark, sf, "premium_payments").limit(0).write.parquet(str(tmp_path / "premium_payments.parquet"))
+    read_table(spark, sf, "report_routes").write.parquet(str(tmp_path / "report_routes.parquet"))
+    assert jobs.payment_daily_report(spark, str(tmp_path), "2022-03-15", output_root=out_root).count() == 0
+    stored = outputs.read_runs(spark, jobs.runs_dir(out_root), "payment", jobs.REPORT_SCHEMAS["payment"])
+    assert {r.as_of_date for r in stored.collect()} == {D(2022, 3, 14)}
+    assert {r.as_of_date: r.records > 0 for r in jobs.read_manifest(spark, out_root).collect()} == {
+        D(2022, 3, 14): True, D(2022, 3, 15): False}
 
 
 @pytest.mark.parametrize("report_type", ["payment", "cust_loss"])
