@@ -177,16 +177,21 @@ def as_of_dates_holding(schedule: str, ts: Column) -> Column:
     raise ValueError(f"unknown schedule {schedule!r}; expected one of {SCHEDULES}")
 
 
+def _moved(d: _dt.date, days: int) -> _dt.date:
+    """``d`` moved by ``days``, but not beyond the first or last possible date."""
+    return _dt.date.fromordinal(min(max(d.toordinal() + days, 1), _dt.date.max.toordinal()))
+
+
 def _earliest_start(first: _dt.date, schedules) -> _dt.datetime:
     """Earliest window start over as-of dates from ``first`` on (bound for pruning)."""
     d = first
     starts = []
     if DAILY in schedules:
-        starts.append(_dt.datetime.combine(d - _dt.timedelta(days=1), _dt.time(17)))
+        starts.append(_dt.datetime.combine(_moved(d, -1), _dt.time(17)))
     if WEEKLY in schedules:
-        starts.append(_dt.datetime.combine(d - _dt.timedelta(days=8), _dt.time(0)))
+        starts.append(_dt.datetime.combine(_moved(d, -8), _dt.time(0)))
     if MONTHLY in schedules:
-        m = (d.replace(day=1) - _dt.timedelta(days=1)).replace(day=1)
+        m = _moved(d.replace(day=1), -1).replace(day=1)
         starts.append(_dt.datetime.combine(m, _dt.time(0)))
     return min(starts)
 
@@ -197,7 +202,7 @@ def _latest_end(last: _dt.date, schedules) -> _dt.datetime:
     if DAILY in schedules:
         ends.append(_dt.datetime.combine(last, _dt.time(17)))
     if WEEKLY in schedules:
-        ends.append(_dt.datetime.combine(last + _dt.timedelta(days=7), _dt.time(0)))
+        ends.append(_dt.datetime.combine(_moved(last, 7), _dt.time(0)))
     if MONTHLY in schedules:
         ends.append(_dt.datetime.combine(last.replace(day=1), _dt.time(0)))
     return max(ends)
@@ -269,19 +274,45 @@ def backfill_runs(df: DataFrame, ts_col: str, runs: DataFrame) -> DataFrame:
     return tagged.join(keys, ["schedule_type", "as_of_date"], "left_semi")
 
 
-def payment_runs(payments: DataFrame, first, last, schedules=SCHEDULES) -> DataFrame:
-    """Payment report rows of every run (schedule, as-of date in
-    ``[first, last]``), tagged with ``schedule_type`` and ``as_of_date``.
+def runs_range(runs: DataFrame) -> tuple[_dt.date, _dt.date, tuple[str, ...]]:
+    """First and last as-of date and the schedules of a table of runs, or today's date and
+    no schedule if it is empty."""
+    row = runs.agg(F.min("as_of_date"), F.max("as_of_date"), F.collect_set("schedule_type")).first()
+    today = _dt.date.today()
+    return row[0] or today, row[1] or today, tuple(s for s in SCHEDULES if s in row[2])
 
-    The payments are first narrowed to the instants the runs' windows can
-    cover, as a literal range on ``event_ts`` that reaches the Parquet scan,
-    so a run over a few dates reads only those dates' row groups.
+
+def counts_by_run(rows: DataFrame, ts_col: str, runs: DataFrame) -> DataFrame:
+    """``schedule_type, as_of_date, records`` for each run of ``runs`` whose window holds any
+    of ``rows``.
+
+    Every window begins and ends at midnight or 17:00. So the rows are counted by day and
+    part of the day first, and only these totals, two for each day, are multiplied by the
+    runs that they belong to.
     """
+    ts = F.col(ts_col)
+    evening = F.hour(ts) >= 17
+    parts = rows.where(ts.isNotNull()).groupBy(F.to_date(ts).alias("day"), evening.alias("evening")).count()
+    start = F.col("day").cast("timestamp_ntz") + F.when(F.col("evening"), F.expr("INTERVAL 17 HOURS")).otherwise(
+        F.expr("INTERVAL 0 HOURS"))
+    tagged = backfill_runs(parts.select("count", start.alias("part_start")), "part_start", runs)
+    return tagged.groupBy("schedule_type", "as_of_date").agg(F.sum("count").alias("records"))
+
+
+def payments_of_runs(payments: DataFrame, first, last, schedules) -> DataFrame:
+    """Payments at the instants that the windows of runs with as-of dates in
+    ``[first, last]`` can cover: a literal range on ``event_ts`` that reaches the Parquet
+    scan, so a few dates read only their row groups."""
+    lo, hi = _earliest_start(first, schedules), _latest_end(last, schedules)
+    return payments.where(_instant_range("event_ts", wall_literal(lo), wall_literal(hi)))
+
+
+def payment_runs(payments: DataFrame, first, last, schedules=SCHEDULES) -> DataFrame:
+    """Payment report rows of every run (schedule, as-of date in
+    ``[first, last]``), tagged with ``schedule_type`` and ``as_of_date``."""
     first, last = to_date_value(first), to_date_value(last)
     schedules = tuple(schedules)
-    lo, hi = _earliest_start(first, schedules), _latest_end(last, schedules)
-    in_range = payments.where(_instant_range("event_ts", wall_literal(lo), wall_literal(hi)))
-    rows = payment_rows(settled_payments(in_range))
+    rows = payment_rows(settled_payments(payments_of_runs(payments, first, last, schedules)))
     tagged = backfill(rows, "paid_at", first, last, schedules)
     return tagged.select("schedule_type", "as_of_date", *PAYMENT_COLUMNS)
 

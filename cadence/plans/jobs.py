@@ -281,7 +281,7 @@ def data_range(spark: SparkSession, tables_root: str, report_type: str, schedule
     return min(lows), max(highs)
 
 
-def _backfill(spark, tables_root, report_type, schedules, first, last, brand, output_root, fmt, now):
+def _backfill(spark, tables_root, report_type, schedules, first, last, brand, output_root, fmt, now, outbox=False):
     if first is None or last is None:
         lo, hi = data_range(spark, tables_root, report_type, schedules)
         first, last = first or lo, last or hi
@@ -290,7 +290,8 @@ def _backfill(spark, tables_root, report_type, schedules, first, last, brand, ou
     runs = _calendar(spark, first, last, schedules)
     rows = tagged_rows(spark, tables_root, report_type, first, last, schedules)
     _, run_ts = run_clock(None, now)
-    manifest = store_runs(spark, rows, report_type, runs, root, brand, run_ts, fmt)
+    routes = read_table(spark, tables_root, "report_routes") if outbox else None
+    manifest = store_runs(spark, rows, report_type, runs, root, brand, run_ts, fmt, routes)
     stored = outputs.read_runs(spark, runs_dir(root, fmt), report_type, REPORT_SCHEMAS[report_type], fmt)
     in_range = (F.col("as_of_date").between(F.lit(first), F.lit(last))
                 & F.col("schedule_type").isin(list(schedules)))
@@ -299,15 +300,16 @@ def _backfill(spark, tables_root, report_type, schedules, first, last, brand, ou
 
 def payment_daily_backfill(spark: SparkSession, tables_root: str, first=None, last=None, *,
                            brand: str = DEFAULT_BRAND, output_root: str | None = None,
-                           fmt: str = "parquet", now: _dt.datetime | None = None) -> DataFrame:
+                           fmt: str = "parquet", now: _dt.datetime | None = None, outbox: bool = False) -> DataFrame:
     """Rebuild the daily payment report for every as-of date in
     ``[first, last]`` (default: the whole history) in one pass.
 
-    Writes every run, empty ones included, and one manifest row per date.
+    Writes every run, empty ones included, and one manifest row per date, and with
+    ``outbox`` one delivery message per date.
     Returns the stored rows tagged with ``as_of_date``.
     """
     stored, _ = _backfill(spark, tables_root, rp.PAYMENT, (DAILY,), first, last, brand,
-                          output_root, fmt, now)
+                          output_root, fmt, now, outbox)
     return stored.select("as_of_date", *rp.PAYMENT_COLUMNS)
 
 

@@ -90,6 +90,16 @@ def _partitioned(writer, columns):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
+def write_partitions(rows: DataFrame, path: str, columns) -> None:
+    """Write the partitions that ``rows`` has, and leave a table's others alone."""
+    _partitioned(rows.write.format("parquet"), columns).save(path)
+
+
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, without rows if nothing was written there yet."""
+    return _load(spark.read.format("parquet").schema(schema), path) or spark.createDataFrame([], schema)
+
+
 def _load(reader, path: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing was written there yet."""
     try:
@@ -104,13 +114,13 @@ def append_rows(rows: DataFrame, path: str, schema: T.StructType, attempt: str)
     """Add a job's rows to a bookkeeping table. They are one small file, however many runs
     there are, which appears at once."""
     rows = rows.select(*schema.fieldNames(), F.lit(attempt).alias("attempt")).coalesce(1)
-    _partitioned(rows.write.format("parquet"), ["attempt"]).save(path)
+    write_partitions(rows, path, ["attempt"])
 
 
 def all_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row of a bookkeeping table, with its ``attempt``."""
     schema = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
-    return _load(spark.read.format("parquet").schema(schema), path) or spark.createDataFrame([], schema)
+    return read_if_there(spark, path, schema)
 
 
 def newest_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -176,7 +186,9 @@ def read_runs(spark: SparkSession, root: str, report_type: str, value_schema: T.
         return spark.createDataFrame([], _stored_schema(value_schema)).select(*columns)
     if fmt == "csv":
         rows = _with_texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
-    # One row per run: it grows with the calendar, not with the data.
-    in_place = (newest_rows(spark, f"{root}/log", LOG_SCHEMA).where(F.col("report_type") == report_type)
-                .select("schedule_type", "as_of_date", "attempt"))
+    # One row per run, which grows with the calendar, not with the data. It is read now: Spark takes
+    # two reads of the log within a query for the same, even if runs were stored in between.
+    log = all_rows(spark, f"{root}/log", LOG_SCHEMA).where(F.col("report_type") == report_type)
+    in_place = spark.createDataFrame(
+        log.groupBy("schedule_type", "as_of_date").agg(F.max("attempt").alias("attempt")).toArrow())
     return rows.join(F.broadcast(in_place), ["schedule_type", "as_of_date", "attempt"], "left_semi").select(*columns)
