@@ -11,11 +11,11 @@ harmless are those of other texts. Each is weighted by how many texts have it. O
 of toxic texts say nothing and are left out.
 
 As the machine is linear, it becomes one weight for each hashed subsequence. Every
-word of a text is scored, and the labelled texts tell which margin makes a word toxic. Some
-words are toxic in any case: those with a string that hardly any but toxic texts have, and
-those of up to ``WHOLE`` letters that hardly any others have, as these have too few
-subsequences to tell them from others. A logistic regression turns the numbers of both kinds
-of toxic words and of all words into the text's score.
+word of a text is scored, and the labelled texts tell which margin makes a word toxic.
+Strings that stand out also speak for themselves, each by how much more often toxic texts
+have it; so do whole words of up to ``WHOLE`` letters, which have too few subsequences to
+tell them from others. A logistic regression turns the most telling string of a text, the
+number of its toxic words and that of all its words into the text's score.
 
 Training uses about ``SAMPLE`` different texts of each label, of at most ``SAMPLE_POINTS``
 code points, drawn by a hash of the text, and of these at most ``TOXIC_WORDS`` toxic and
@@ -29,9 +29,11 @@ columns are not read. Without texts of both labels, every score is 0.
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import re
-from collections import Counter
-from dataclasses import dataclass
+import zlib
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,8 @@ SAMPLE = 2500
 SAMPLE_POINTS = 20_000
 LANDMARKS = 400
 TOXIC_WORDS = 600
+#: Hashes that stand for a text in the search for near copies.
+SKETCH = 32
 HARMLESS_WORDS = 4000
 #: A gap multiplies a subsequence's weight by this; subsequences span at most so many characters.
 GAP, SPAN = 0.6, 6
@@ -54,14 +58,11 @@ WORD = 24
 #: Toxic words of at most so many letters are matched whole.
 WHOLE = 3
 WORDS_AT_ONCE = 4096
-POINTS_AT_ONCE = 4_000_000
+POINTS_AT_ONCE = 2_000_000
 #: Lengths of the strings that tell toxic words.
 STRINGS = (4, 5, 6)
-#: At most so many clean texts for each toxic one may have what is toxic in any case.
-HARDLY_ANY = 0.02
-
-#: The margin of words that are toxic in any case lies above this.
-CERTAIN = 1e6
+#: From this logarithm of toxic to clean texts, a string is all but certain to be toxic.
+CERTAIN = 4.0
 
 #: Stands before every word, so that beginnings count.
 BEGIN = "\1"
@@ -116,28 +117,29 @@ def word_parts(word: str) -> list[str]:
     return [word[at:at + WORD] for at in range(0, len(word) - SPAN, WORD - SPAN)]
 
 
-def without_near_copies(texts: list[str]) -> list[int]:
-    """Which texts remain when those go that share most strings of five words with earlier ones."""
+def without_near_copies(texts: list[str]) -> list[str]:
+    """The texts without those that share most of their sketch, the least hashes of strings
+    of five words, with earlier ones."""
     seen: set[int] = set()
     left = []
-    for i, text in enumerate(texts):
-        words = text.split()
-        own = {hash(tuple(words[j:j + 5])) for j in range(max(1, len(words) - 4))}
-        if 2 * len(own & seen) <= len(own):
-            left.append(i)
-            seen |= own
+    for text in texts:
+        words = text.encode("utf-8", "surrogatepass").split()
+        hashes = {zlib.crc32(b" ".join(words[j:j + 5])) for j in range(max(1, len(words) - 4))}
+        sketch = heapq.nsmallest(SKETCH, hashes)
+        if 2 * len(seen.intersection(sketch)) <= len(sketch):
+            left.append(text)
+            seen.update(sketch)
     return left
 
 
 @dataclass
 class Model:
-    """``subsequences`` and ``bias`` score words; those that are in ``certain`` or hold a
-    string in it are toxic in any case. Words above ``cut`` are toxic, and ``text`` scores
-    texts by their number."""
+    """``subsequences`` and ``bias`` score words, and those above ``cut`` are toxic.
+    ``telling`` says how toxic strings are by themselves. ``text`` scores texts by both."""
 
     subsequences: np.ndarray
     bias: float
-    certain: frozenset[str] = frozenset()
+    telling: dict[str, float] = field(default_factory=dict)
     cut: float = 0.0
     text: np.ndarray | None = None
 
@@ -158,14 +160,14 @@ class Model:
                 total += weight * (self.subsequences[code] * there).sum(axis=1)
                 norm += weight * weight * there.sum(axis=1)
             found[rows] += total / np.sqrt(norm)
-        if self.certain:
-            found[[i for i, part in enumerate(parts)
-                   if part in self.certain or not self.certain.isdisjoint(_strings(part))]] = np.inf
         return np.maximum.reduceat(found, np.flatnonzero(np.diff(part_of, prepend=-1)))
 
+    def most_telling(self, word: str) -> float:
+        return max(self.telling.get(s, 0.0) for part in word_parts(word) for s in (part, *_strings(part)))
+
     def counts(self, texts: list[str], cuts: list[float]) -> np.ndarray:
-        """Each text's number of words, of different words that are toxic in any case, and of
-        different toxic words by each cut."""
+        """Each text's number of words, its most telling string, and its number of different
+        toxic words by each cut."""
         number: dict[str, int] = {}
         words, lengths = [], []
         for text in texts:
@@ -174,8 +176,9 @@ class Model:
             words += [number.setdefault(w, len(number)) for w in own]
         margins = self.margins(list(number))
         ids, text_of = np.array(words), np.repeat(np.arange(len(texts)), lengths)
-        out = [np.array(lengths)]
-        for cut in (CERTAIN, *cuts):
+        telling = np.fromiter(map(self.most_telling, number), float, len(number))
+        out = [np.array(lengths), np.maximum.reduceat(telling[ids], np.cumsum([0, *lengths[:-1]]))]
+        for cut in cuts:
             toxic = np.flatnonzero(margins[ids] > cut)
             different = np.unique(text_of[toxic] * len(number) + ids[toxic])
             out.append(np.bincount(different // len(number), minlength=len(texts)))
@@ -185,8 +188,8 @@ class Model:
         return _probability(_text_features(*self.counts(texts, [self.cut]).T), self.text)
 
 
-def _text_features(words: np.ndarray, certain: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    return np.stack([certain > 0, np.log1p(certain), np.minimum(toxic, 3), np.log1p(toxic), np.sqrt(toxic / words),
+def _text_features(words: np.ndarray, telling: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    return np.stack([telling >= CERTAIN, telling, np.minimum(toxic, 3), np.log1p(toxic), np.sqrt(toxic / words),
                      np.log(words), np.ones(len(words))], axis=1)
 
 
@@ -222,8 +225,10 @@ def disguises(word: str) -> list[str]:
         *(letters[:i] + "x*-."[i % 4] + letters[i:] for i in range(1, len(letters))), "-".join(letters), ".".join(letters))]
 
 
-def _word_model(toxic: list[str], clean: list[str], counts: tuple[Counter, Counter]) -> Model:
-    """The support vector machine for words, from toxic and harmless ones, both by frequency."""
+def _word_model(toxic_counts: dict[str, int], clean_counts: dict[str, int]) -> Model:
+    """The support vector machine for words, from toxic and harmless ones with their numbers
+    of texts, the most frequent first."""
+    toxic, clean = list(toxic_counts), list(clean_counts)
     disguised = [d for w in toxic[:LANDMARKS // 2] for d in disguises(w)]
     harmless = clean[:HARMLESS_WORDS]
     near = harmless[:: -(-len(harmless) // (LANDMARKS // 4))]
@@ -235,7 +240,7 @@ def _word_model(toxic: list[str], clean: list[str], counts: tuple[Counter, Count
         x = np.concatenate([word_features(words[i:i + 512]) @ to_features for i in range(0, len(words), 512)])
         x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
         y = np.repeat([1.0, -1.0], [len(toxic) + len(disguised), len(harmless)])
-        weights = np.array([counts[1][w] for w in toxic] + [1] * len(disguised) + [counts[0][w] for w in harmless]) ** 0.5
+        weights = np.array([*toxic_counts.values()] + [1] * len(disguised) + [clean_counts[w] for w in harmless]) ** 0.5
         for sign in (1, -1):
             weights[y == sign] /= weights[y == sign].sum()
         w = _support_vectors(x, y, weights)
@@ -248,53 +253,64 @@ def _word_model(toxic: list[str], clean: list[str], counts: tuple[Counter, Count
     return model
 
 
-def standing_out(texts: list[set[str]], labels: list[int]) -> dict[str, bool]:
+def standing_out(counts: np.ndarray, share: float) -> np.ndarray:
     """What toxic texts hold so much more often than others that chance doesn't explain any
-    of it, and whether hardly any others hold it."""
-    counts = (Counter(), Counter())
-    for own, label in zip(texts, labels, strict=True):
-        counts[label].update(own)
-    share = sum(labels) / len(labels)
-    bar = np.log(len(counts[0].keys() | counts[1].keys()) + 1)
-
-    def surprise(toxic: int, clean: int) -> float:
-        n = toxic + clean
-        return toxic * np.log(toxic / n / share) + (clean * np.log(clean / n / (1 - share)) if clean else 0)
-
-    return {s: counts[0][s] <= HARDLY_ANY * n for s, n in counts[1].items()
-            if n > 3 and n > share * (n + counts[0][s]) and surprise(n, counts[0][s]) > bar}
+    of it. ``counts`` has the numbers of clean and of toxic texts with each thing, ``share``
+    is that of toxic texts."""
+    clean, toxic = counts
+    n = np.maximum(clean + toxic, 1)
+    surprise = (toxic * np.log(np.maximum(toxic, 1) / n / share)
+                + clean * np.log(np.maximum(clean, 1) / n / (1 - share)))
+    return (toxic > 3) & (toxic > share * n) & (surprise > np.log(len(n) + 1))
 
 
 def train(texts: list[str], labels: list[int], sizes: dict[int, int] | None = None) -> Model | None:
     """A model from texts labelled 1 (toxic) or 0. ``sizes`` says how many texts there
     are of each label, if ``texts`` are a sample."""
-    by_label = [[t for t, y in zip(texts, labels, strict=True) if y == label] for label in (0, 1)]
-    by_label = [[own[i] for i in without_near_copies(own)] for own in by_label]
+    by_label = [without_near_copies([t for t, y in zip(texts, labels, strict=True) if y == label]) for label in (0, 1)]
     if not all(by_label):
         return None
     texts, labels = by_label[0] + by_label[1], [0] * len(by_label[0]) + [1] * len(by_label[1])
-    words_of = [{part for w in split_words(text) for part in word_parts(w)} - {BEGIN} for text in texts]
-    counts = (Counter(), Counter())
+    number: dict[str, int] = {}
+    words_of = [np.array(sorted({number.setdefault(part, len(number)) for w in set(split_words(text))
+                                 for part in word_parts(w) if part != BEGIN}), np.int32) for text in texts]
+    words = list(number)
+    number.clear()
+    strings_of = [np.array([number.setdefault(s, len(number)) for s in _strings(w)], np.int32) for w in words]
+    strings = list(number)
+    counts, string_counts = np.zeros((2, len(words)), int), np.zeros((2, len(strings)), int)
     for own, label in zip(words_of, labels, strict=True):
-        counts[label].update(own)
-    strings_of = {w: _strings(w) for w in counts[0].keys() | counts[1].keys()}
-    marks = standing_out([set().union(*(strings_of[w] for w in own)) for own in words_of], labels)
-    short = standing_out([{w for w in own if len(w) <= len(BEGIN) + WHOLE} for own in words_of], labels)
-    toxic = sorted((w for w, n in counts[1].items() if w in short or (n > counts[0][w] and not marks.keys().isdisjoint(strings_of[w]))),
-                   key=lambda w: (-counts[1][w], w))[:TOXIC_WORDS]
-    if not toxic or not counts[0]:
+        counts[label, own] += 1
+        string_counts[label, np.unique(np.concatenate([np.empty(0, np.int32), *(strings_of[w] for w in own)]))] += 1
+
+    share = sum(labels) / len(labels)
+    telling = standing_out(string_counts, share)
+    holds_telling = np.array([telling[own].any() for own in strings_of], bool)
+    is_short = np.array([len(w) <= len(BEGIN) + WHOLE for w in words], bool)
+    whole = np.zeros(len(words), bool)
+    whole[is_short] = standing_out(counts[:, is_short], share)
+    odds = [np.log((own[1] + 0.1) / (own[0] + 0.1)) for own in (string_counts, counts)]
+    speaking = {names[i]: float(own[i]) for names, chosen, own in ((strings, telling, odds[0]), (words, whole, odds[1]))
+                for i in np.flatnonzero(chosen)}
+
+    def by_frequency(chosen: np.ndarray, label: int) -> dict[str, int]:
+        found = ((words[i], int(counts[label, i])) for i in np.flatnonzero(chosen))
+        return dict(sorted(found, key=lambda w: (-w[1], w[0])))
+
+    toxic = dict(itertools.islice(by_frequency(holds_telling & (counts[1] > counts[0]), 1).items(), TOXIC_WORDS))
+    clean = by_frequency(~holds_telling & ~is_short & (counts[0] > 0), 0)
+    if not toxic and not whole.any():
         return None
-    clean = sorted((w for w in counts[0] if len(w) > 3 and marks.keys().isdisjoint(strings_of[w])), key=lambda w: (-counts[0][w], w))
-    toxic = [w for w in toxic if w not in short]
-    model = _word_model(toxic, clean, counts) if toxic and clean else Model(np.zeros(PLACES, np.float32), -1.0)
-    model.certain = frozenset(s for s, only in (marks | short).items() if only)
+    del number, strings, strings_of, words_of
+    model = _word_model(toxic, clean) if toxic and clean else Model(np.zeros(PLACES, np.float32), -1.0)
+    model.telling = speaking
     cuts, y = [c / 10 for c in range(12)], np.array(labels, float)
     of_label = np.array([(sizes or {}).get(label, len(own)) / len(own) for label, own in enumerate(by_label)])
     weights = of_label[labels] / of_label[labels].mean()
-    words, certain, *toxic_words = np.concatenate([model.counts(own, cuts) for own in _grouped(texts)]).T
+    words, most_telling, *toxic_words = np.concatenate([model.counts(own, cuts) for own in _grouped(texts)]).T
     fits = []
     for cut, found in zip(cuts, toxic_words, strict=True):
-        x = _text_features(words, certain, found)
+        x = _text_features(words, most_telling, found)
         w = _logistic(x, y, weights)
         p = _probability(x, w)
         fits.append((-(weights * np.log(np.where(y == 1, p, 1 - p))).sum(), cut, w))
@@ -322,14 +338,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, id_col:
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("label"))
-    labelled = (rows.where((~F.col("held_out")) & (F.char_length("text") <= SAMPLE_POINTS)).join(known, "id")
-                .withColumn("digest", F.xxhash64("text")))
-    sizes = {r.label: r["count"] for r in labelled.select("label", "digest").distinct().groupBy("label").count().collect()}
+    # Texts are only told apart by their hashes until the sample is drawn; it is a few thousand rows.
+    digest = F.xxhash64("text")
+    different = (rows.where((~F.col("held_out")) & (F.char_length("text") <= SAMPLE_POINTS)).select("id", digest.alias("digest"))
+                 .join(known, "id").groupBy("digest", "label").agg(F.min("id").alias("id")))
+    sizes = {r.label: r["count"] for r in different.groupBy("label").count().collect()}
     model = None
     if len(sizes) == 2:
         share = F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, SAMPLE / n))))
-        drawn = F.pmod("digest", F.lit(1 << 30)) < F.element_at(share, F.col("label")) * (1 << 30)
-        sample = labelled.where(drawn).select("text", "label").distinct().collect()
+        drawn = different.where(F.pmod("digest", F.lit(1 << 30)) < F.element_at(share, F.col("label")) * (1 << 30))
+        sample = (rows.withColumn("digest", digest).join(F.broadcast(drawn), ["id", "digest"])
+                  .select("text", "label").distinct().collect())
         model = train(*map(list, zip(*sorted(sample), strict=True)), sizes) if sample else None
 
     def predict(batches):
