@@ -260,10 +260,8 @@ def _links(documents: DataFrame, blocks: DataFrame, k: int, percent: int) -> Dat
     """Links ``(a, b)`` within the blocks ``(node, n_shingles, component)``."""
     cells = blocks.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("cells"))
-    # Once it is written, Spark knows its size, and shuffles the texts only if it is large.
-    path = scratch_path(documents.sparkSession, "sized-blocks")
-    blocks.select("node", "component").join(cells, "component").write.parquet(path)
-    sized = documents.sparkSession.read.schema("component bigint, node bigint, cells int").parquet(path)
+    # The blocks grow with the documents, so they are never broadcast, however few there are.
+    sized = blocks.select("node", "component").join(cells, "component").hint("merge")
     texts = documents.join(sized, documents["doc_id"] == sized["node"]).select("component", "cells", "doc_id", "text")
 
     def sets(batches):
