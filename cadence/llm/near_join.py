@@ -12,9 +12,10 @@ every region. The join therefore narrows in three steps:
 
 1. Equal sets are joined first and go on as one.
 2. Hashing deals a set's shingles to classes, more than two linked sets can differ
-   in. So they agree in a whole class. Sets that agree in a class, directly or
-   through others, form a block. Shingles of passages that many documents share are
-   left out where enough others remain, so that such a passage doesn't join blocks.
+   in. So they agree in a whole class. Documents with a common passage often agree in
+   one by chance, so small sketches then tell apart sets that differ in too much to
+   be linked. Sets that pass, directly or through others, form a block. Shingles that
+   very many documents share are left out of classes where enough others remain.
 3. Within a block, pivots create Voronoi regions. A document also goes to the
    regions of other pivots that are at most twice the largest linking distance
    farther than its own, by the triangle inequality. Regions are joined
@@ -46,6 +47,10 @@ PIVOTS = 8
 TOKENS_AT_ONCE = 8192
 #: Sets of a region that are compared with as many others at once.
 SETS_AT_ONCE = 2048
+#: Bits of a set's sketch. Sets of over about 2 * SKETCH_BITS shingles pass for any sketch.
+SKETCH_BITS = 1024
+#: A class that more sets agree in joins them to one block without a look at sketches.
+MOST_SKETCHED = 2048
 #: Digests of sets that a task remembers.
 REMEMBERED = 1 << 20
 #: Shingles that a task counts together.
@@ -60,8 +65,8 @@ while BANDS[-1] < 1 << 40:
     BANDS.append(BANDS[-1] * 3 // 2 + 1)
 
 FEATURES_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
-                             ("classes", pa.list_(pa.int64()))])
-FEATURES_DDL = "doc_id bigint, n_shingles bigint, set_key binary, classes array<bigint>"
+                             ("node", pa.int64()), ("sketch", pa.binary()), ("classes", pa.list_(pa.int64()))])
+FEATURES_DDL = "doc_id bigint, n_shingles bigint, set_key binary, node bigint, sketch binary, classes array<bigint>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -126,6 +131,13 @@ def class_hashes(shingles: np.ndarray, percent: int, common: np.ndarray = NONE)
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of some buckets, whether the set has an odd number of shingles there.
+    Two sets differ in at least as many shingles as their sketches in bits."""
+    buckets = (shingles % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+
+
 def common_shingles(documents: DataFrame, k: int) -> np.ndarray:
     """Shingles that make up more than a millionth of all, so there are fewer than a
     million. Tasks leave out what is rare among the texts that they count together, so
@@ -178,26 +190,90 @@ def _features(k: int, percent: int, common: np.ndarray):
             ends = np.cumsum([0, *map(len, classes)], dtype=np.int32)
             yield batch_of(FEATURES_SCHEMA, [
                 batch.column(0), [len(s) for s in sets], keys,
+                np.frombuffer(b"".join(keys), np.int64)[::2].tolist(), [sketch(s) for s in sets],
                 pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *classes]))])
 
     return features
 
 
-def _agreements(batches):
-    """From rows ``(class, id)`` in order, a link from each id to its class's first."""
-    last, first = None, None
+def _whole_groups(batches, most: int | None = None):
+    """Batches ``(key, ...)`` in order of their keys, cut anew so that each key's rows
+    are in one; those of a key with over ``most`` rows may be in several."""
+    held = None
     for batch in batches:
-        classes, ids = (c.to_numpy() for c in batch.columns)
-        if not len(ids):
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        keys = table.column(0).to_numpy()
+        if not len(keys):
             continue
-        starts = np.flatnonzero(np.diff(classes, prepend=~classes[:1]))
-        firsts = ids[starts]
-        if classes[0] == last:
-            firsts[0] = first
-        last, first = classes[-1], firsts[-1]
-        firsts = np.repeat(firsts, np.diff(starts, append=len(ids)))
-        links = np.unique(np.stack([ids, firsts])[:, ids != firsts], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+        last = int(np.searchsorted(keys, keys[-1]))
+        if most and len(keys) - last > most:
+            last = len(keys)
+        held = table.slice(last)
+        if last:
+            yield table.slice(0, last)
+    if held is not None and len(held):
+        yield held
+
+
+def _agreements(batches):
+    """From rows ``(class, node)`` in order, the nodes of each class that several have.
+
+    Classes with the same nodes get the same ``key``. For a class with too many nodes
+    to compare, ``key`` is its first node and ``linked`` is true.
+    """
+    large, first = None, None
+    for table in _whole_groups(batches, MOST_SKETCHED):
+        classes, nodes = (c.to_numpy() for c in table.columns)
+        begins = np.diff(classes, prepend=~classes[:1]) != 0
+        new = begins | (np.diff(nodes, prepend=nodes[:1]) != 0)
+        starts = np.flatnonzero(begins)
+        sizes = np.diff(starts, append=len(classes))
+        keys = _mixed(np.add.reduceat(np.where(new, _mixed(nodes.view(np.uint64)), np.uint64(0)), starts)).view(np.int64)
+        linked = sizes > MOST_SKETCHED
+        keys[linked] = nodes[starts[linked]]
+        if classes[0] == large:
+            keys[0], linked[0] = first, True
+        large, first = (classes[-1], keys[-1]) if linked[-1] else (None, None)
+        wanted = new & np.repeat((np.add.reduceat(new.astype(np.int64), starts) > 1) | linked, sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(keys, sizes)[wanted]), pa.array(nodes[wanted]), pa.array(np.repeat(linked, sizes)[wanted])],
+            ["key", "node", "linked"])
+
+
+def _near_sketches(percent: int):
+    """From rows ``(key, node, n_shingles, sketch)`` in order, links between nodes of a
+    key that may be linked sets, as far as their sizes and sketches tell."""
+
+    def far(n, bits, m, others):
+        differ = np.maximum(np.bitwise_count(bits ^ others).sum(axis=1, dtype=np.int64), np.abs(n - m))
+        return differ * (100 + percent) > (n + m) * (100 - percent)
+
+    def links(batches):
+        for table in _whole_groups(batches):
+            keys, nodes, n = (table.column(i).to_numpy() for i in range(3))
+            bits = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint64).reshape(len(keys), -1)
+            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            sizes = np.diff(starts, append=len(keys))
+            to = np.repeat(starts, sizes)
+            apart = far(n, bits, n[to], bits[to])
+            # Nodes that are far from a key's first one may still be near others.
+            unsettled = (sizes > 2) & np.logical_or.reduceat(apart, starts)
+            for start, size in zip(starts[unsettled].tolist(), sizes[unsettled].tolist(), strict=True):
+                left = np.arange(start, start + size)
+                while len(left):
+                    top, left = left[0], left[1:]
+                    reached = [top]
+                    while reached and len(left):
+                        at = reached.pop()
+                        others = far(n[left], bits[left], n[at], bits[at])
+                        to[left[~others]] = top
+                        reached.extend(left[~others])
+                        left = left[others]
+                    to[top], apart[start:start + size] = top, False
+            found = ~apart & (nodes != nodes[to])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[found]), pa.array(nodes[to[found]])], ["a", "b"])
+
+    return links
 
 
 def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -296,15 +372,21 @@ def near_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
     features = spark.read.schema(FEATURES_DDL).parquet(path)
 
     filled = features.where("n_shingles > 0 and doc_id is not null")
-    sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    agreements = (filled.select(F.explode("classes").alias("class"), "doc_id")
-                  .repartition("class").sortWithinPartitions("class", "doc_id")
-                  .mapInArrow(_agreements, "a bigint, b bigint"))
-    found = components(agreements)
+    sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"),
+                                         F.min("node").alias("node"))
+    path = scratch_path(spark, "class-agreements")
+    (filled.select(F.explode("classes").alias("class"), "node")
+     .repartition("class").sortWithinPartitions("class", "node")
+     .mapInArrow(_agreements, "key bigint, node bigint, linked boolean").distinct().write.parquet(path))
+    agreements = spark.read.schema("key bigint, node bigint, linked boolean").parquet(path)
+    sketches = filled.select("node", "n_shingles", "sketch").dropDuplicates(["node"]).hint("merge")
+    near = (agreements.where("not linked").join(sketches, "node").select("key", "node", "n_shingles", "sketch")
+            .repartition("key").sortWithinPartitions("key")
+            .mapInArrow(_near_sketches(percent), "a bigint, b bigint"))
+    found = components(near.unionByName(agreements.where("linked").select(F.col("key").alias("a"), F.col("node").alias("b"))))
     nodes = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
-    # Equal sets are in the same block; the one with the smallest id stands for them.
-    blocks = (nodes.join(filled.select(F.col("doc_id").alias("node"), "n_shingles", "set_key"), "node")
-              .join(sets, "set_key").select(F.col("first_id").alias("node"), "n_shingles", "component").distinct())
+    # The smallest id of equal sets stands for them.
+    blocks = nodes.join(sets, "node").select(F.col("first_id").alias("node"), "n_shingles", "component")
     linked = components(_links(documents, blocks, k, percent))
 
     firsts = sets.join(linked, sets["first_id"] == linked["node"], "left").select(

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadence.llm import near_join
@@ -48,15 +49,31 @@ def made_up_rows():
     return [(i, t, "clash") for i, t in enumerate(texts)] + [(900 + i, texts[20], "clash") for i in range(40)]
 
 
-@pytest.mark.parametrize(("k", "percent", "cell"), [(3, 90, 1 << 20), (5, 80, 200), (1, 70, 1 << 20)])
-def test_equals_all_pairs(spark, monkeypatch, k, percent, cell):
+@pytest.mark.parametrize(("k", "percent", "cell", "sketched"),
+                         [(3, 90, 1 << 20, 2048), (5, 80, 200, 2048), (1, 70, 1 << 20, 3)])
+def test_equals_all_pairs(spark, monkeypatch, k, percent, cell, sketched):
     monkeypatch.setattr(near_join, "CELL_SHINGLES", cell)
+    monkeypatch.setattr(near_join, "MOST_SKETCHED", sketched)
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     got = near_join.near_components(docs, k, percent).collect()
     assert sorted(map(tuple, got)) == brute_force(rows, k, percent)
 
 
+def test_sketches_keep_all_links_and_part_common_passages():
+    rng = np.random.default_rng(8)
+    passage = rng.integers(0, 1 << 60, 50, np.uint64)
+    sets = [np.unique(np.concatenate([passage, rng.integers(0, 1 << 60, 60, np.uint64)])) for _ in range(40)]
+    # Each of the last 40 differs from one of the first in eight shingles.
+    sets += [np.unique(np.concatenate([s[8:], rng.integers(0, 1 << 60, 8, np.uint64)])) for s in sets]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([5] * 80), pa.array(range(80)), pa.array([len(s) for s in sets]),
+         pa.array([near_join.sketch(s) for s in sets])], ["key", "node", "n_shingles", "sketch"])
+    halves = [batch.slice(0, 30), batch.slice(30)]
+    found = [pair for b in near_join._near_sketches(80)(halves) for pair in zip(*b.to_pydict().values(), strict=True)]
+    assert sorted(tuple(sorted(pair)) for pair in found) == [(i, i + 40) for i in range(40)]
+
+
 def test_regions_connect_what_all_pairs_connect():
     rng = np.random.default_rng(7)
     sets = []
