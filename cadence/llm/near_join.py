@@ -37,6 +37,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cadence.llm.arrow import batch_of, byte_strings
 from cadence.llm.components import components
+from cadence.llm.members import member_test
 from cadence.session import scratch_path
 from cadence.sources.tables import read_table
 
@@ -47,8 +48,8 @@ PIVOTS = 8
 TOKENS_AT_ONCE = 8192
 #: Sets of a region that are compared with as many others at once.
 SETS_AT_ONCE = 2048
-#: Bits of a set's sketch. Sets of over about 2 * SKETCH_BITS shingles pass for any sketch.
-SKETCH_BITS = 1024
+#: Fewest and most bits of a set's sketch. Most sets of over twice as many shingles pass as near.
+SKETCH_BITS = (512, 8192)
 #: A class that more sets agree in joins them to one block without a look at sketches.
 MOST_SKETCHED = 2048
 #: Digests of sets that a task remembers.
@@ -134,8 +135,16 @@ def class_hashes(shingles: np.ndarray, percent: int, common: np.ndarray = NONE)
 def sketch(shingles: np.ndarray) -> bytes:
     """For each of some buckets, whether the set has an odd number of shingles there.
     Two sets differ in at least as many shingles as their sketches in bits."""
-    buckets = (shingles % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(buckets, minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+    size = min(max(1 << len(shingles).bit_length(), SKETCH_BITS[0]), SKETCH_BITS[1])
+    buckets = (shingles % np.uint64(size)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=size).astype(np.uint8) & 1).tobytes()
+
+
+def folded(bits: bytes, length: int) -> bytes:
+    """A set's sketch as it would be with fewer buckets."""
+    if len(bits) == length:
+        return bits
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint8).reshape(-1, length), axis=0).tobytes()
 
 
 def common_shingles(documents: DataFrame, k: int) -> np.ndarray:
@@ -248,10 +257,18 @@ def _near_sketches(percent: int):
         differ = np.maximum(np.bitwise_count(bits ^ others).sum(axis=1, dtype=np.int64), np.abs(n - m))
         return differ * (100 + percent) > (n + m) * (100 - percent)
 
+    def of_one_length(table):
+        """The rows, with the sketches of each key folded to the shortest."""
+        keys, sketches = table.column(0).to_numpy(), table.column(3).to_pylist()
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        lengths = np.repeat(np.minimum.reduceat([len(s) for s in sketches], starts), np.diff(starts, append=len(keys)))
+        for length in np.unique(lengths).tolist():
+            rows = np.flatnonzero(lengths == length)
+            bits = np.frombuffer(b"".join(folded(sketches[i], length) for i in rows.tolist()), np.uint64)
+            yield (*(table.column(i).to_numpy()[rows] for i in range(3)), bits.reshape(len(rows), -1))
+
     def links(batches):
-        for table in _whole_groups(batches):
-            keys, nodes, n = (table.column(i).to_numpy() for i in range(3))
-            bits = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint64).reshape(len(keys), -1)
+        for keys, nodes, n, bits in (part for table in _whole_groups(batches) for part in of_one_length(table)):
             starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
             sizes = np.diff(starts, append=len(keys))
             to = np.repeat(starts, sizes)
@@ -338,7 +355,8 @@ def _links(documents: DataFrame, blocks: DataFrame, k: int, percent: int) -> Dat
         F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("cells"))
     # The blocks grow with the documents, so they are never broadcast, however few there are.
     sized = blocks.select("node", "component").join(cells, "component").hint("merge")
-    texts = documents.join(sized, documents["doc_id"] == sized["node"]).select("component", "cells", "doc_id", "text")
+    in_block = member_test(blocks.select("node"))
+    texts = documents.where(in_block(F.col("doc_id"))).join(sized, F.col("doc_id") == F.col("node")).select("component", "cells", "doc_id", "text")
 
     def sets(batches):
         for batch in batches:
@@ -386,7 +404,9 @@ def near_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
     found = components(near.unionByName(agreements.where("linked").select(F.col("key").alias("a"), F.col("node").alias("b"))))
     nodes = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
     # The smallest id of equal sets stands for them.
-    blocks = nodes.join(sets, "node").select(F.col("first_id").alias("node"), "n_shingles", "component")
+    path = scratch_path(spark, "blocks")
+    nodes.join(sets, "node").select(F.col("first_id").alias("node"), "n_shingles", "component").write.parquet(path)
+    blocks = spark.read.schema("node bigint, n_shingles bigint, component bigint").parquet(path)
     linked = components(_links(documents, blocks, k, percent))
 
     firsts = sets.join(linked, sets["first_id"] == linked["node"], "left").select(
@@ -400,9 +420,14 @@ def drop_near_copies(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
                      text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its component, and those
     without an id."""
-    others = (near_components(docs, k, percent, id_col, text_col).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("_copy_id")))
-    return docs.join(others, docs[id_col] == F.col("_copy_id"), "left_anti")
+    path = scratch_path(docs.sparkSession, "near-copies")
+    (near_components(docs, k, percent, id_col, text_col).where("doc_id != component_id")
+     .select(F.col("doc_id").alias("_copy_id")).write.parquet(path))
+    others = docs.sparkSession.read.schema("_copy_id bigint").parquet(path)
+    # Only rows that may be copies are shuffled for the exact join.
+    may_go = member_test(others)(docs[id_col])
+    others = others.hint("merge")
+    return docs.where(~may_go).union(docs.where(may_go).join(others, docs[id_col] == others["_copy_id"], "left_anti"))
 
 
 def documents_near_join(spark: SparkSession, tables_root: str) -> DataFrame:

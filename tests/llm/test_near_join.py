@@ -74,6 +74,16 @@ def test_sketches_keep_all_links_and_part_common_passages():
     assert sorted(tuple(sorted(pair)) for pair in found) == [(i, i + 40) for i in range(40)]
 
 
+def test_folded_sketches_bound_the_difference():
+    rng = np.random.default_rng(9)
+    large = np.unique(rng.integers(0, 1 << 60, 1100, np.uint64))
+    small = np.concatenate([large[:900], large[1020:]])
+    one, other = near_join.sketch(large), near_join.sketch(small)
+    assert len(one) == 2 * len(other)
+    differ = np.bitwise_count(np.frombuffer(near_join.folded(one, len(other)), np.uint8) ^ np.frombuffer(other, np.uint8))
+    assert 90 < differ.sum() <= 120
+
+
 def test_regions_connect_what_all_pairs_connect():
     rng = np.random.default_rng(7)
     sets = []
