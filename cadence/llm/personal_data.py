@@ -194,7 +194,8 @@ def documents_personal_data(spark: SparkSession, tables_root: str) -> DataFrame:
     """Per document, the number of base spans of each kind, a digest of their list,
     and the list of all spans."""
     found = personal_spans(read_table(spark, tables_root, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"),
                         span_list("spans").alias("spans"))

@@ -51,6 +51,14 @@ def test_base_spans_equal_brute_force(spark):
         assert set(filter(None, r.base.split(","))) <= set(r.spans.split(","))
 
 
+def test_counts_of_each_kind(spark, tmp_path):
+    texts = ["a@b.com c@d.org e@f.net 1.2.3.4", "+1 (212) 555-0123, 4111 1111 1111 1111 or 4111-1111-1111-1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.documents_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(3, 1, 0, 0), (0, 0, 2, 1), (0, 0, 0, 0)]
+    assert [r.base_sha256 for r in rows] == [hashlib.sha256(brute_force(t or "").encode()).hexdigest() for t in texts]
+
+
 def test_loose_forms_are_added_by_their_votes(spark):
     texts = ["mail jo (at) example (dot) com now", "call (212) 555-0123", "order x123-456-7890"]
     texts += [f"mail user{i}@example.com or call +1 (212) 555-{1000 + i}" for i in range(50)]
