@@ -58,6 +58,8 @@ WORD = 24
 #: Toxic words of at most so many letters are matched whole.
 WHOLE = 3
 WORDS_AT_ONCE = 4096
+#: Rows or columns of a matrix that are multiplied at once in training.
+MATRIX_PART = 1024
 POINTS_AT_ONCE = 2_000_000
 #: Lengths of the strings that tell toxic words.
 STRINGS = (4, 5, 6)
@@ -197,13 +199,17 @@ def _probability(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
 
 
+def _parts(n: int, size: int = MATRIX_PART) -> list[slice]:
+    return [slice(at, at + size) for at in range(0, n, size)]
+
+
 def _support_vectors(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: float = 3e-5) -> np.ndarray:
     """A linear machine with squared hinge loss, by Newton's method."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        active = y * (x @ w) < 1
-        own, scale = x[active], weights[active]
-        new = np.linalg.solve((own.T * scale) @ own + ridge * np.eye(len(w)), own.T @ (scale * y[active]))
+        scale = weights * (y * (x @ w) < 1)
+        products = sum((x[own].T * scale[own]) @ x[own] for own in _parts(len(x)))
+        new = np.linalg.solve(products + ridge * np.eye(len(w)), x.T @ (scale * y))
         if np.abs(new - w).max() < 1e-6:
             break
         w = new
@@ -233,18 +239,30 @@ def _word_model(toxic_counts: dict[str, int], clean_counts: dict[str, int]) -> M
     harmless = clean[:HARMLESS_WORDS]
     near = harmless[:: -(-len(harmless) // (LANDMARKS // 4))]
     for more in (True, True, False):
-        marks = word_features(toxic[:LANDMARKS // 2] + near).T.astype(np.float64)
-        values, vectors = np.linalg.eigh(marks.T @ marks)
-        to_features = (marks @ (vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T)).astype(np.float32)
+        # Dense features take much room, so few words have them at once.
+        landmarks = toxic[:LANDMARKS // 2] + near
+        marks = np.empty((len(landmarks), PLACES))
+        for own in _parts(len(landmarks), 128):
+            marks[own] = word_features(landmarks[own])
+        values, vectors = np.linalg.eigh(marks @ marks.T)
+        root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+        to_features = np.empty((PLACES, len(marks)), np.float32)
+        for own in _parts(PLACES):
+            to_features[own] = marks[:, own].T @ root
+        del marks
         words = toxic + disguised + harmless
-        x = np.concatenate([word_features(words[i:i + 512]) @ to_features for i in range(0, len(words), 512)])
-        x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
+        x = np.ones((len(words), to_features.shape[1] + 1))
+        for own in _parts(len(words), 128):
+            features = word_features(words[own])
+            x[own, :-1] = sum(features[:, places] @ to_features[places] for places in _parts(PLACES))
         y = np.repeat([1.0, -1.0], [len(toxic) + len(disguised), len(harmless)])
         weights = np.array([*toxic_counts.values()] + [1] * len(disguised) + [clean_counts[w] for w in harmless]) ** 0.5
         for sign in (1, -1):
             weights[y == sign] /= weights[y == sign].sum()
         w = _support_vectors(x, y, weights)
-        model = Model((to_features @ w[:-1]).astype(np.float32), float(w[-1]))
+        subsequences = np.concatenate([to_features[own] @ w[:-1] for own in _parts(PLACES)])
+        model = Model(subsequences.astype(np.float32), float(w[-1]))
+        del x, to_features
         if more:
             # Of all harmless words, those that seem most toxic are trained with next.
             hardest = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:HARMLESS_WORDS // 2]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,19 @@ def test_toxicity_with_disguised_insults(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, table.limit(0), F.lit(False)).collect()} == {0.0}
 
 
+def test_training_for_toxicity_needs_little_memory():
+    rng = random.Random(12)
+    # Random letters, made up for the test.
+    words = ["\1" + "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(5, 11))) for _ in range(4000)]
+    tracemalloc.start()
+    try:
+        toxicity._word_model({w: 5 for w in words[:toxicity.TOXIC_WORDS]}, {w: 3 for w in words[toxicity.TOXIC_WORDS:]})
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150 << 20
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(11)
     rows = [(i, prose(rng, GERMAN if i % 3 == 0 else ENGLISH, rng.randint(5, 60)), "x") for i in range(600)]
