@@ -259,7 +259,9 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = (documents.select("id", "text").mapInArrow(_anchors, STRINGS_DDL)
                 .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated, STRINGS_DDL)
                 .groupBy("id").agg(F.collect_list(F.struct("anchor", "strings")).alias("found")))
-    marked = (documents.join(repeated, "id").select("id", "text", "found").mapInArrow(_surroundings, SURROUNDINGS_DDL)
+    # Both joins read the same columns of the documents, so that Spark shuffles the texts only once.
+    marked = (documents.join(repeated, "id").select("id", "text", "found", "doc_id")
+              .mapInArrow(_surroundings, SURROUNDINGS_DDL)
               .repartition("anchor").sortWithinPartitions("anchor", "id", "strings")
               .mapInArrow(_seen_before, "id bigint, strings bigint")
               .groupBy("id").agg(F.collect_list("strings").alias("marked")))

@@ -61,6 +61,19 @@ def test_small_batches_give_the_same(spark, monkeypatch):
     assert got == brute_force(rows)
 
 
+def test_texts_are_shuffled_once(spark, tmp_path):
+    spark.createDataFrame(made_up_rows(), SCHEMA).write.parquet(str(tmp_path / "docs"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = passages.cut_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+        cut.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    final_plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final_plan
+
+
 def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "y" * 100, ""), (5, "y" * 100, "")], SCHEMA)
     assert {r.doc_id: r.n_removed for r in passages.cut_repeated_passages(docs).collect()} == {5: 0, None: 100}
