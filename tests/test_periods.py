@@ -188,6 +188,19 @@ def test_backfill_over_a_subset_of_runs(spark):
     assert {(s, d) for s, d, _ in got} == wanted
 
 
+def test_rows_of_other_runs_are_not_shuffled(spark):
+    from cadence.operators.reports import backfill_runs
+    df = spark.createDataFrame([(1, T(2024, 1, 2))], "id int, ts timestamp_ntz")
+    runs = spark.createDataFrame([("monthly", D(2024, 2, 5))], "schedule_type string, as_of_date date")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = backfill_runs(df, "ts", runs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_wall_clock_when_the_session_zone_repeats_an_hour(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
