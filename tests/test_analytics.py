@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import payments as pm
 from cadence.plans import analytics, calendar, intake
-from conftest import assert_same_rows, duck_over
+from comparing import assert_same_rows, duck_over
 
 D = dt.date
 UTC = dt.timezone.utc

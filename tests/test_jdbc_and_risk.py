@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadence.operators import risk
 from cadence.plans import analytics
 from cadence.sources.jdbc import jdbc_extract, jdbc_write, strip_statement
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 UTC = dt.timezone.utc
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -12,7 +12,7 @@ from cadence.functions.periods import flatten_window, schedule_window
 from cadence.operators import bookkeeping
 from cadence.plans import jobs, outputs
 from cadence.sources.tables import read_table
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 D = dt.date
 T = dt.datetime

@@ -10,7 +10,7 @@ import pytest
 
 from cadence.operators import portfolio
 from cadence.plans import analytics
-from conftest import assert_same_rows, duck_over
+from comparing import assert_same_rows, duck_over
 
 REPORTS = [
     (analytics.loss_ratio_monthly, analytics.LOSS_RATIO_MONTHLY_SQL),

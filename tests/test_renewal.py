@@ -14,7 +14,7 @@ from cadence.plans.database_reports import database_report
 from cadence.plans.sql_reports import fill_markers
 from cadence.sources.jdbc import jdbc_write
 from cadence.sources.tables import read_table
-from conftest import assert_same_rows, duck_over
+from comparing import assert_same_rows, duck_over
 
 D = dt.date
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -12,7 +12,7 @@ from cadence.operators import reports as rp
 from cadence.plans import jobs, outputs
 from cadence.plans.sql_reports import bind_markers, named_report_sql, sql_report, template_text
 from cadence.sources.tables import read_table, register_tables
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 D = dt.date
 
@@ -184,14 +184,14 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf):
     ("cust_loss", "monthly", jobs.CUST_LOSS_MONTHLY_REPORT_SQL, D(2022, 6, 1)),
 ])
 def test_reports_on_odd_tables(spark, odd, report_type, schedule, sql, as_of):
-    from conftest import duck_over
+    from comparing import duck_over
 
     got = jobs.report_rows(spark, odd, report_type, schedule, as_of).collect()
     assert_same_rows(got, duck_over(odd).sql(pinned(sql, as_of)).fetchall())
 
 
 def test_backfills_on_odd_tables(spark, odd):
-    from conftest import duck_over
+    from comparing import duck_over
 
     con = duck_over(odd)
     payments = jobs.tagged_rows(spark, odd, "payment", D(2021, 1, 1), D(2023, 3, 1), ("daily",))

@@ -12,7 +12,7 @@ from cadence.operators import payments as pm
 from cadence.operators import reports as rp
 from cadence.sources.tables import PREMIUM_PAYMENTS_SCHEMA
 from cadence.streaming import payments as sp
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 UTC = dt.timezone.utc
 
