@@ -147,30 +147,41 @@ def folded(bits: bytes, length: int) -> bytes:
     return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint8).reshape(-1, length), axis=0).tobytes()
 
 
+def repeated(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that occur more than twice, and how often. Sorts them in place, as
+    a task holds many."""
+    shingles.sort()
+    again = shingles[2:][shingles[2:] == shingles[:-2]]
+    starts = np.flatnonzero(np.append(True, again[1:] != again[:-1])[:len(again)])
+    return again[starts], np.diff(starts, append=len(again)) + 2
+
+
 def common_shingles(documents: DataFrame, k: int) -> np.ndarray:
     """Shingles that make up more than a millionth of all, so there are fewer than a
     million. Tasks leave out what is rare among the texts that they count together, so
     one near the limit may be missing; the join is exact for any choice."""
 
-    def counts(batches):
-        held, n = [], 0
-
-        def counted():
-            values, times = np.unique(np.concatenate([NONE, *held]), return_counts=True)
-            often = times > 2
-            # The row of zero has the number of all shingles.
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.append(values[often].view(np.int64), 0)), pa.array(np.append(times[often], n)),
-                 pa.array(np.arange(often.sum() + 1) == often.sum())], ["shingle", "times", "total"])
+    def counted(shingles):
+        values, times = repeated(shingles)
+        # The row of zero has the number of all shingles.
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(values.view(np.int64), 0)), pa.array(np.append(times, len(shingles))),
+             pa.array(np.arange(len(values) + 1) == len(values))], ["shingle", "times", "total"])
 
+    def counts(batches):
+        held, n = np.empty(COUNTED_AT_ONCE, np.uint64), 0
         for batch in batches:
             for text in byte_strings(batch.column(0)):
-                held.append(shingle_set(text, k))
-                n += len(held[-1])
-                if n > COUNTED_AT_ONCE:
-                    yield counted()
-                    held, n = [], 0
-        yield counted()
+                own = shingle_set(text, k)
+                if n + len(own) > len(held):
+                    yield counted(held[:n])
+                    n = 0
+                if len(own) > len(held):
+                    yield counted(own)
+                else:
+                    held[n:n + len(own)] = own
+                    n += len(own)
+        yield counted(held[:n])
 
     path = scratch_path(documents.sparkSession, "common-shingles")
     (documents.select("text").mapInArrow(counts, "shingle bigint, times bigint, total boolean")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +111,14 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     assert got == [(2, 1, 2), (2, 1, 2), (3, 1, 2), (None, 0, None), (None, 1, None)]
     assert near_join.drop_near_copies(docs).count() == 4
     assert near_join.near_components(docs.limit(0)).count() == 0
+
+
+def test_counting_shingles_takes_little_more_room_than_they_do():
+    shingles = np.random.default_rng(4).integers(0, 1 << 21, 1 << 20).astype(np.uint64)
+    values, times = np.unique(shingles, return_counts=True)
+    tracemalloc.start()
+    found, often = near_join.repeated(shingles)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == values[times > 2].tolist() and often.tolist() == times[times > 2].tolist()
+    assert peak < shingles.nbytes / 2
