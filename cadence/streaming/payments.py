@@ -20,11 +20,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cadence.functions.clock import wall_clock
 from cadence.functions.periods import daily_as_of
 from cadence.operators import payments as pm
-from cadence.operators.reports import EVENT_KEY, settled_payments
+from cadence.operators.reports import EVENT_KEY, deliveries_of_type
 from cadence.sources.tables import PREMIUM_PAYMENTS_SCHEMA
 
 STATUS_BUCKETS = 32
@@ -40,34 +41,39 @@ def read_deliveries(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 
 def settled_report_rows(deliveries: DataFrame) -> DataFrame:
-    """Daily payment report rows of settled payments, tagged with their event and
-    the as-of date whose window holds them."""
-    settled = settled_payments(deliveries)
+    """Daily payment report rows of settled payments, repeated deliveries included,
+    tagged with their event and the as-of date whose window holds them."""
+    settled = deliveries_of_type(deliveries, "settled")
     paid_at = wall_clock("event_ts")
     return settled.select(daily_as_of(paid_at).alias("as_of_date"), "event_seq", "payment_id",
                           F.col("policyholder_id").alias("customer_id"), paid_at.alias("paid_at"), "amount")
 
 
-def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The table at ``table_dir``, or None before the first write."""
+def _stored(spark: SparkSession, table_dir: str, schema: StructType, column: str, values: list) -> DataFrame | None:
+    """The partitions of the table at ``table_dir`` for some ``values`` of its partition
+    column, or None if it has none of them. Other partitions aren't even listed, so a
+    batch takes no longer when the table has a long history."""
+    names = ",".join(str(v) for v in values if v is not None)
     try:
-        return spark.read.parquet(table_dir)
+        return (spark.read.schema(schema).option("basePath", table_dir)
+                .parquet(f"{table_dir.rstrip('/')}/{column}={{{names}}}"))
     except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
 def append_new(rows: DataFrame, table_dir: str) -> list:
-    """Append the ``rows`` that the table doesn't hold yet; returns the as-of dates
-    of all rows. Only these dates' partitions are read."""
+    """Append each event of ``rows`` that the table doesn't hold yet, once; returns the
+    as-of dates of all rows. Only these dates' partitions are read."""
     dates = [r.as_of_date for r in rows.select("as_of_date").distinct().collect()]
-    stored = _stored(rows.sparkSession, table_dir) if dates else None
+    if not dates:
+        return dates
+    new = rows.dropDuplicates(list(EVENT_KEY))
+    stored = _stored(rows.sparkSession, table_dir, rows.schema, "as_of_date", dates)
     if stored is not None:
-        held = stored.where(F.col("as_of_date").isin(dates)).select("as_of_date", *EVENT_KEY)
-        rows = rows.join(held, ["as_of_date", *EVENT_KEY], "left_anti")
-    if dates:
-        rows.hint("rebalance", "as_of_date").write.mode("append").partitionBy("as_of_date").parquet(table_dir)
+        new = new.join(stored.select("as_of_date", *EVENT_KEY), ["as_of_date", *EVENT_KEY], "left_anti")
+    new.hint("rebalance", "as_of_date").write.mode("append").partitionBy("as_of_date").parquet(table_dir)
     return dates
 
 
@@ -95,7 +101,7 @@ def start_late_row_alerts(deliveries: DataFrame, table_dir: str, checkpoint_dir:
     """Append an alert for every settled payment received after its daily
     window closed."""
     def write(batch: DataFrame) -> None:
-        append_new(pm.late_rows(settled_payments(batch)), table_dir)
+        append_new(pm.late_rows(deliveries_of_type(batch, "settled")), table_dir)
 
     return _start(deliveries, checkpoint_dir, write, trigger_once)
 
@@ -142,11 +148,11 @@ def upsert_status(spark: SparkSession, table_dir: str, deliveries: DataFrame,
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]
     if not touched:
         return
-    old = _stored(spark, table_dir)
+    old = _stored(spark, table_dir, new.schema, "bucket", touched)
     if old is None:
         merged = new
     else:
-        old = old.where(F.col("bucket").isin(touched)).drop("bucket")
+        old = old.drop("bucket")
         merged = pm.merge_states(old, new.drop("bucket")).withColumn("bucket", status_bucket(buckets))
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -102,3 +102,20 @@ def test_upsert_is_idempotent(spark, tmp_path, sf):
     sp.upsert_status(spark, table, batch)
     assert_same_rows(sp.read_status(spark, table).collect(), once)
     assert_same_rows(once, pm.payment_status_current(payments).collect())
+
+
+def test_batch_opens_only_the_partitions_of_its_dates(spark, tmp_path):
+    table = str(tmp_path / "alerts")
+    schema = "payment_id bigint, event_seq int, as_of_date date"
+    days = [dt.date(2022, 3, d) for d in range(1, 6)]
+    first = spark.createDataFrame([(i, 1, d) for i, d in enumerate(days)], schema)
+    assert sorted(sp.append_new(first, table)) == days
+    # Made-up damage: a file of another day that can't be read, nor can its columns.
+    os.makedirs(f"{table}/as_of_date=2022-02-28")
+    for name in ("part-00000.parquet", "_metadata"):
+        with open(f"{table}/as_of_date=2022-02-28/{name}", "w") as f:
+            f.write("damaged")
+    again = spark.createDataFrame([(1, 1, days[1]), (1, 1, days[1]), (9, 1, days[1]), (9, 1, days[1])], schema)
+    assert sp.append_new(again, table) == [days[1]]
+    held = spark.read.schema(schema).option("basePath", table).parquet(f"{table}/as_of_date=2022-03-*")
+    assert sorted(r.payment_id for r in held.collect()) == [0, 1, 2, 3, 4, 9]
