@@ -113,11 +113,12 @@ def start_period_totals(deliveries: DataFrame, table_dir: str, checkpoint_dir: s
     settled_dir = f"{table_dir.rstrip('/')}_settled"
 
     def write(batch: DataFrame) -> None:
-        dates = append_new(settled_report_rows(batch), settled_dir)
-        if not dates:
+        rows = settled_report_rows(batch)
+        dates = append_new(rows, settled_dir)
+        settled = _stored(batch.sparkSession, settled_dir, rows.schema, "as_of_date", dates) if dates else None
+        if settled is None:
             return
-        totals = (batch.sparkSession.read.parquet(settled_dir).where(F.col("as_of_date").isin(dates))
-                  .groupBy("as_of_date")
+        totals = (settled.groupBy("as_of_date")
                   .agg(F.count(F.lit(1)).alias("payments"),
                        F.sum("amount").cast("decimal(22,2)").alias("amount_total"),
                        F.count_distinct("customer_id").alias("payers")))
