@@ -145,17 +145,16 @@ def upsert_status(spark: SparkSession, table_dir: str, deliveries: DataFrame,
     from cadence.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    new = pm.status_state(deliveries).withColumn("bucket", status_bucket(buckets))
-    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+    touched = [r[0] for r in deliveries.select(status_bucket(buckets)).distinct().collect()]
     if not touched:
         return
-    old = _stored(spark, table_dir, new.schema, "bucket", touched)
-    if old is None:
-        merged = new
-    else:
-        old = old.drop("bucket")
-        merged = pm.merge_states(old, new.drop("bucket")).withColumn("bucket", status_bucket(buckets))
-    merged = merged.checkpoint()
+    merged = pm.status_state(deliveries)
+    old = _stored(spark, table_dir, merged.withColumn("bucket", status_bucket(buckets)).schema, "bucket", touched)
+    if old is not None:
+        merged = pm.merge_states(old.drop("bucket"), merged)
+    merged = merged.withColumn("bucket", status_bucket(buckets))
+    if old is not None:
+        merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_dir))
 
