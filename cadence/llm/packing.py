@@ -35,7 +35,7 @@ from cadence.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-#: Words whose ids a worker remembers.
+#: Words whose ids a task remembers.
 REMEMBERED_WORDS = 1_000_000
 
 PIECES_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
@@ -84,7 +84,7 @@ class WordIds(dict):
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_path: str) -> WordIds:
-    """A worker's remembered ids."""
+    """A worker's tokenizer, with the ids that its task remembers."""
     return WordIds(tokenizer_path)
 
 
@@ -97,15 +97,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def pieces(batches):
         words = word_ids(tokenizer_path)
-        for batch in batches:
-            out: list[tuple] = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = words.encode(text or "") + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    out.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
-            if out:
-                yield batch_of(PIECES_SCHEMA, list(zip(*out, strict=True)))
+        try:
+            for batch in batches:
+                out: list[tuple] = []
+                for doc_id, text in zip(*batch.columns, strict=True):
+                    ids = words.encode(text.as_py() or "") + end
+                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        out.append((doc_id.as_py(), k, at // 4, len(part) // 4, zlib.crc32(part)))
+                if out:
+                    yield batch_of(PIECES_SCHEMA, list(zip(*out, strict=True)))
+        finally:
+            # The worker stays when its task ends, and would hold the words while others work.
+            words.clear()
 
     return docs.select(docs[id_col].cast("long"), docs[text_col].cast("string")).mapInArrow(pieces, PIECES_DDL)
 

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cadence.llm import packing
@@ -65,5 +66,18 @@ def test_empty_table(spark):
     assert packing.pack(packing.token_pieces(docs, packing.default_tokenizer())).count() == 0
 
 
+def test_workers_keep_no_words_after_a_task(spark):
+    path = packing.default_tokenizer()
+    docs = spark.range(800, numPartitions=8).selectExpr("id as doc_id", "concat('word', id) as text")
+    assert packing.token_pieces(docs, path).count() == 800
+
+    def remembered(batches):
+        for batch in batches:
+            yield packing.batch_of(pa.schema([("words", pa.int64())]), [[len(packing.word_ids(path))] * len(batch)])
+
+    words = spark.range(64, numPartitions=64).mapInArrow(remembered, "words bigint")
+    assert {r.words for r in words.collect()} == {0}
+
+
 def test_default_tokenizer_is_in_the_named_folder():
     assert os.path.dirname(packing.default_tokenizer()) == os.environ["TOKENIZER_DIR"].rstrip("/")
